@@ -20,7 +20,7 @@ WGS84_B = (1 - WGS84_F) * WGS84_A
 # Mean earth radius used for the spherical fallback, in metres.
 MEAN_RADIUS_M = 6371008.8
 
-VINCENTY_ITERATIONS = 12
+VINCENTY_ITERATIONS = 8
 VINCENTY_TOLERANCE = 1e-12  # radians of longitude on the auxiliary sphere
 
 
@@ -37,10 +37,6 @@ def planar_d2(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     return dx * dx + dy * dy
 
 
-def _safe_div(num: Column, den: Column) -> Column:
-    return F.when(den != 0, num / den).otherwise(F.lit(0.0))
-
-
 def with_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                            metres: str = "metres", fallback: str = "fallback") -> DataFrame:
     """Add the WGS84 geodesic distance between two points, in metres.
@@ -49,97 +45,74 @@ def with_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2:
     which the iteration does not converge (nearly antipodal points) get the
     great-circle distance on a sphere of mean radius, with ``fallback`` true.
     Rows with a null coordinate get nulls.
+
+    The steps are written as SQL expression text, so that building the
+    chained projections costs one call per step.
     """
-    f = WGS84_F
-    rad = math.pi / 180.0
-    tmp = "__vc_"
-    cols = [c for c in df.columns]
-
-    def c(name: str) -> Column:
-        return F.col(tmp + name)
-
-    step = df.select(
-        *cols,
-        ((F.col(lon2) - F.col(lon1)) * rad).alias(tmp + "L"),
-        F.atan((1 - f) * F.tan(F.col(lat1) * rad)).alias(tmp + "U1"),
-        F.atan((1 - f) * F.tan(F.col(lat2) * rad)).alias(tmp + "U2"),
+    f = repr(WGS84_F)
+    rad = repr(math.pi / 180.0)
+    keep = [f"`{c}`" for c in df.columns]
+    a1, o1, a2, o2 = (f"`{c}`" for c in (lat1, lon1, lat2, lon2))
+    carried = ["_vL", "_vsU1", "_vcU1", "_vsU2", "_vcU2"]
+    step = df.selectExpr(
+        *keep,
+        f"({o2} - {o1}) * {rad} AS _vL",
+        f"atan((1 - {f}) * tan({a1} * {rad})) AS _vU1",
+        f"atan((1 - {f}) * tan({a2} * {rad})) AS _vU2",
+    ).selectExpr(
+        *keep, "_vL", "sin(_vU1) AS _vsU1", "cos(_vU1) AS _vcU1", "sin(_vU2) AS _vsU2",
+        "cos(_vU2) AS _vcU2", "_vL AS _vlam", "CAST(NULL AS DOUBLE) AS _vprev",
     )
-    step = step.select(
-        *cols, c("L"),
-        F.sin(c("U1")).alias(tmp + "sU1"), F.cos(c("U1")).alias(tmp + "cU1"),
-        F.sin(c("U2")).alias(tmp + "sU2"), F.cos(c("U2")).alias(tmp + "cU2"),
-        c("L").alias(tmp + "lam"), F.lit(None).cast("double").alias(tmp + "prev"),
-    )
-    carried = [c(n) for n in ("L", "sU1", "cU1", "sU2", "cU2")]
+    sa = "CASE WHEN _vss <> 0 THEN _vcU1 * _vcU2 * _vsl / _vss ELSE 0D END"
+    c2a = f"(1 - ({sa}) * ({sa}))"
     for _ in range(VINCENTY_ITERATIONS):
-        s = step.select(
-            *cols, *carried, c("lam"),
-            F.sin(c("lam")).alias(tmp + "sl"), F.cos(c("lam")).alias(tmp + "cl"),
-        )
-        s = s.select(
-            *cols, *carried, c("lam"), c("sl"), c("cl"),
-            F.sqrt(F.pow(c("cU2") * c("sl"), 2)
-                   + F.pow(c("cU1") * c("sU2") - c("sU1") * c("cU2") * c("cl"), 2))
-            .alias(tmp + "ss"),
-            (c("sU1") * c("sU2") + c("cU1") * c("cU2") * c("cl")).alias(tmp + "cs"),
-        )
-        s = s.select(
-            *cols, *carried, c("lam"), c("ss"), c("cs"),
-            F.atan2(c("ss"), c("cs")).alias(tmp + "sig"),
-            _safe_div(c("cU1") * c("cU2") * c("sl"), c("ss")).alias(tmp + "sa"),
+        # Three projections per iteration; each reads only the previous
+        # iteration's named columns, so expressions stay a fixed size.
+        step = step.selectExpr(
+            *keep, *carried, "_vlam", "sin(_vlam) AS _vsl",
+            "sqrt(pow(_vcU2 * sin(_vlam), 2) + "
+            "pow(_vcU1 * _vsU2 - _vsU1 * _vcU2 * cos(_vlam), 2)) AS _vss",
+            "_vsU1 * _vsU2 + _vcU1 * _vcU2 * cos(_vlam) AS _vcs",
+        ).selectExpr(
+            *keep, *carried, "_vlam", "_vss", "_vcs", "atan2(_vss, _vcs) AS _vsig",
+            f"{sa} AS _vsa", f"{c2a} AS _vc2a",
+            f"CASE WHEN {c2a} <> 0 THEN _vcs - 2 * _vsU1 * _vsU2 / {c2a} ELSE 0D END AS _vc2sm",
+            f"{f} / 16 * {c2a} * (4 + {f} * (4 - 3 * {c2a})) AS _vC",
+        ).selectExpr(
+            *keep, *carried, "_vss", "_vcs", "_vsig", "_vc2a", "_vc2sm", "_vlam AS _vprev",
+            f"_vL + (1 - _vC) * {f} * _vsa * (_vsig + _vC * _vss * "
+            "(_vc2sm + _vC * _vcs * (-1 + 2 * _vc2sm * _vc2sm))) AS _vlam",
         )
-        s = s.select(
-            *cols, *carried, c("lam"), c("ss"), c("cs"), c("sig"), c("sa"),
-            (1 - c("sa") * c("sa")).alias(tmp + "c2a"),
-        )
-        s = s.select(
-            *cols, *carried, c("lam"), c("ss"), c("cs"), c("sig"), c("sa"), c("c2a"),
-            F.when(c("c2a") != 0, c("cs") - 2 * c("sU1") * c("sU2") / c("c2a"))
-            .otherwise(F.lit(0.0)).alias(tmp + "c2sm"),
-            (f / 16 * c("c2a") * (4 + f * (4 - 3 * c("c2a")))).alias(tmp + "C"),
-        )
-        step = s.select(
-            *cols, *carried, c("ss"), c("cs"), c("sig"), c("c2a"), c("c2sm"),
-            c("lam").alias(tmp + "prev"),
-            (c("L") + (1 - c("C")) * f * c("sa") * (
-                c("sig") + c("C") * c("ss") * (
-                    c("c2sm") + c("C") * c("cs") * (-1 + 2 * c("c2sm") * c("c2sm")))))
-            .alias(tmp + "lam"),
-        )
-    a2, b2 = WGS84_A ** 2, WGS84_B ** 2
-    out = step.select(
-        *cols, c("ss"), c("cs"), c("sig"), c("c2sm"), c("lam"), c("prev"),
-        (c("c2a") * (a2 - b2) / b2).alias(tmp + "u2"),
+    ratio = repr((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+    out = step.selectExpr(
+        *keep, "_vss", "_vcs", "_vsig", "_vc2sm", "_vlam", "_vprev",
+        f"_vc2a * {ratio} AS _vu2",
+    ).selectExpr(
+        *keep, "_vss", "_vcs", "_vsig", "_vc2sm", "_vlam", "_vprev",
+        "1 + _vu2 / 16384 * (4096 + _vu2 * (-768 + _vu2 * (320 - 175 * _vu2))) AS _vA",
+        "_vu2 / 1024 * (256 + _vu2 * (-128 + _vu2 * (74 - 47 * _vu2))) AS _vB",
     )
-    out = out.select(
-        *cols, c("ss"), c("cs"), c("sig"), c("c2sm"), c("lam"), c("prev"),
-        (1 + c("u2") / 16384 * (4096 + c("u2") * (-768 + c("u2") * (320 - 175 * c("u2")))))
-        .alias(tmp + "A"),
-        (c("u2") / 1024 * (256 + c("u2") * (-128 + c("u2") * (74 - 47 * c("u2")))))
-        .alias(tmp + "B"),
-    )
-    dsig = c("B") * c("ss") * (
-        c("c2sm") + c("B") / 4 * (
-            c("cs") * (-1 + 2 * c("c2sm") * c("c2sm"))
-            - c("B") / 6 * c("c2sm") * (-3 + 4 * c("ss") * c("ss"))
-            * (-3 + 4 * c("c2sm") * c("c2sm"))))
-    ellipsoid = WGS84_B * c("A") * (c("sig") - dsig)
-    converged = F.abs(c("lam") - c("prev")) <= VINCENTY_TOLERANCE
-    coincident = c("ss") == 0
-    has_all = (F.col(lat1).isNotNull() & F.col(lon1).isNotNull()
-               & F.col(lat2).isNotNull() & F.col(lon2).isNotNull())
-    return out.select(
-        *cols,
-        F.when(~has_all, F.lit(None).cast("double"))
-        .when(coincident, F.lit(0.0))
-        .when(converged, ellipsoid)
-        .otherwise(great_circle_m(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
-        .alias(metres),
-        F.when(~has_all, F.lit(None).cast("boolean"))
-        .otherwise(~coincident & ~converged).alias(fallback),
+    dsig = ("_vB * _vss * (_vc2sm + _vB / 4 * (_vcs * (-1 + 2 * _vc2sm * _vc2sm) "
+            "- _vB / 6 * _vc2sm * (-3 + 4 * _vss * _vss) * (-3 + 4 * _vc2sm * _vc2sm)))")
+    ellipsoid = f"{repr(WGS84_B)} * _vA * (_vsig - {dsig})"
+    converged = f"abs(_vlam - _vprev) <= {VINCENTY_TOLERANCE!r}"
+    has_all = f"{a1} IS NOT NULL AND {o1} IS NOT NULL AND {a2} IS NOT NULL AND {o2} IS NOT NULL"
+    sphere = _great_circle_sql(a1, o1, a2, o2)
+    return out.selectExpr(
+        *keep,
+        f"CASE WHEN NOT ({has_all}) THEN CAST(NULL AS DOUBLE) WHEN _vss = 0 THEN 0D "
+        f"WHEN {converged} THEN {ellipsoid} ELSE {sphere} END AS `{metres}`",
+        f"CASE WHEN NOT ({has_all}) THEN CAST(NULL AS BOOLEAN) "
+        f"ELSE NOT (_vss = 0) AND NOT ({converged}) END AS `{fallback}`",
     )
 
 
+def _great_circle_sql(a1: str, o1: str, a2: str, o2: str) -> str:
+    h = (f"pow(sin(radians({a2} - {a1}) / 2), 2) + cos(radians({a1})) * cos(radians({a2})) "
+         f"* pow(sin(radians({o2} - {o1}) / 2), 2)")
+    return f"2 * {MEAN_RADIUS_M!r} * asin(sqrt(least(1D, {h})))"
+
+
 def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance on a sphere of mean earth radius (haversine), in metres."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

@@ -1,0 +1,3 @@
+"""Reference SQL over the input tables, for tests: what some queries must return."""
+
+ORACLE_SQL: dict[str, str] = {}
