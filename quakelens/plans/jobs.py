@@ -617,5 +617,26 @@ def gazetteer_release_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-def schema_sync(spark, source_dir):
-    raise NotImplementedError
+# A revised event model: adds the point and the depth tier, drops ``felt``
+# and stores magnitude and depth as decimals of 15 significant digits.
+REVISED_EVENT_MODEL = (
+    "event_id string, otime timestamp_ntz, updated timestamp_ntz, "
+    "mag decimal(25,15), mag_type string, lat double, lon double, depth decimal(25,15), "
+    "agency string, status string, estatus string, emode string, region string, "
+    "etldate timestamp_ntz, the_geom struct<x:double,y:double>, depth_tier string")
+
+
+def schema_sync(spark: SparkSession, source_dir: str, model: str = REVISED_EVENT_MODEL
+                ) -> DataFrame:
+    """The stored event table aligned with a changed model before a merge.
+
+    The aligned table is published; the model's own values for added columns
+    are filled by the next merge of changed rows.
+    """
+    from pyspark.sql import types as T
+
+    from quakelens.operators.schema import schema_sync as align
+
+    (events,) = _tables(spark, source_dir, "quake_events")
+    target = T._parse_datatype_string(model) if isinstance(model, str) else model
+    return _store(spark, source_dir).publish(align(events, target), "events_aligned")
