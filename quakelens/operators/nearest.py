@@ -63,7 +63,8 @@ def place_points(places: DataFrame, lon: str = "longitude", lat: str = "latitude
     """Distinct place points with the place that wins ties at each.
 
     The winner is the lowest geonameid, then the lowest name (then country
-    and alternate names, so that the choice is always deterministic).
+    and alternate names, so that the choice is always deterministic); as in
+    SQL's ascending order, a null text sorts after every value.
     Returns ``px, py, gid, gname, country, alternatenames``; rows with a null
     coordinate are ignored. The aggregation combines map-side, so a point
     shared by very many places costs one row per partition.
@@ -72,8 +73,10 @@ def place_points(places: DataFrame, lon: str = "longitude", lat: str = "latitude
             .filter(F.col(lon).isNotNull() & F.col(lat).isNotNull())
             .groupBy(F.col(lon).alias("px"), F.col(lat).alias("py"))
             .agg(F.min(F.struct(F.col("geonameid").alias("gid"),
-                                F.col("name").alias("gname"),
-                                F.col("country"), F.col("alternatenames"))).alias("best"))
+                                F.col("name").isNull().alias("_n1"), F.col("name").alias("gname"),
+                                F.col("country").isNull().alias("_n2"), F.col("country"),
+                                F.col("alternatenames").isNull().alias("_n3"),
+                                F.col("alternatenames"))).alias("best"))
             .select("px", "py", "best.gid", "best.gname", "best.country",
                     "best.alternatenames"))
 
@@ -149,7 +152,8 @@ def nearest_points(event_points: DataFrame, points: DataFrame) -> DataFrame:
     best = (cand.select("ex", "ey", "bound", "px", "py", "gid", "gname", d2.alias("d2"))
             .filter(F.col("d2") <= F.col("bound"))
             .groupBy("ex", "ey")
-            .agg(F.min(F.struct("d2", "gid", "gname", "px", "py")).alias("b")))
+            .agg(F.min(F.struct("d2", "gid", F.col("gname").isNull().alias("_n"), "gname",
+                                "px", "py")).alias("b")))
     return best.select("ex", "ey", "b.px", "b.py", "b.gid", "b.gname", "b.d2")
 
 
