@@ -65,7 +65,9 @@ def feed_explode(spark: SparkSession, source_dir: str) -> DataFrame:
 def response_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archived responses that contribute no events, with the reason."""
     (responses,) = _tables(spark, source_dir, "feed_responses")
-    return feed.response_rejects(responses)
+    store = _store(spark, source_dir)
+    decoded = store.publish(feed.decode_responses(responses), "feed_decoded")
+    return feed.response_rejects(decoded)
 
 
 def event_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,11 +97,9 @@ def feed_ingest(spark: SparkSession, source_dir: str, now: str | None = None) ->
     """Archived raw responses decoded and upserted into the stored event table."""
     current, responses = _tables(spark, source_dir, "quake_events", "feed_responses")
     store = _store(spark, source_dir)
-    checked = feed.with_reject_reason(responses)
-    store.publish(checked.filter(F.col("reason").isNotNull())
-                  .select("response_id", "poll_id", "http_status", "reason"),
-                  "quarantine_responses")
-    events = feed.explode_events(checked)
+    decoded = store.publish(feed.decode_responses(responses), "feed_decoded")
+    store.publish(feed.response_rejects(decoded), "quarantine_responses")
+    events = feed.explode_events(decoded)
     store.publish(dl.event_rejects(events, ("response_id", "pos")), "quarantine_feed_events")
     arrivals = dl.typed_events(dl.with_parsed_times(events),
                                ["received_at", "response_id", "poll_id", "pos"])
@@ -108,25 +108,26 @@ def feed_ingest(spark: SparkSession, source_dir: str, now: str | None = None) ->
     return store.publish(result, "events_ingested")
 
 
-def _rebuilt(spark: SparkSession, source_dir: str, now: str) -> DataFrame:
-    current, responses, deliveries = _tables(spark, source_dir, "quake_events",
-                                             "feed_responses", "quake_deliveries")
-    return catalogue.rebuild_events(current, responses, deliveries, upsert.ntz_literal(now))
-
-
 def catalogue_rebuild(spark: SparkSession, source_dir: str, now: str | None = None) -> DataFrame:
-    """The current event table from the stored table and the whole feed history."""
+    """The current event table from the stored table and the whole feed history.
+
+    The raw responses are checked and parsed once into a written table, which
+    the quarantines and the rebuild then read.
+    """
     now = _now(spark, now)
-    responses, deliveries = _tables(spark, source_dir, "feed_responses", "quake_deliveries")
+    current, responses, deliveries = _tables(spark, source_dir, "quake_events",
+                                             "feed_responses", "quake_deliveries")
     store = _store(spark, source_dir)
-    store.publish(feed.response_rejects(responses), "quarantine_responses")
-    events = feed.feed_events(responses)
+    decoded = store.publish(feed.decode_responses(responses), "feed_decoded")
+    store.publish(feed.response_rejects(decoded), "quarantine_responses")
+    events = feed.explode_events(decoded)
     rejects = (dl.event_rejects(events, ("response_id", "pos"))
                .withColumn("poll_id", F.lit(None).cast("bigint"))
                .unionByName(dl.event_rejects(deliveries)
                             .withColumn("response_id", F.lit(None).cast("bigint"))))
     store.publish(rejects, "quarantine_events")
-    return store.publish(_rebuilt(spark, source_dir, now), f"events_{_stamp(now)}")
+    rebuilt = catalogue.rebuild_events(current, decoded, deliveries, upsert.ntz_literal(now))
+    return store.publish(rebuilt, f"events_{_stamp(now)}")
 
 
 def _current_events(spark: SparkSession, source_dir: str, now: str) -> DataFrame:

@@ -12,7 +12,10 @@ events.
 
 Everything runs as native expressions on the executors: validation on the
 ``VARIANT`` form of the body, extraction with ``from_json`` against the fixed
-schema, and ``posexplode`` for array order.
+schema, and ``posexplode`` for array order. :func:`decode_responses` does the
+costly part, checking and parsing each body, once; its result holds the
+events as a typed array, so it can be written once and read by every later
+step (rejects, explode, upsert) without parsing the text again.
 """
 
 from __future__ import annotations
@@ -43,6 +46,26 @@ MAX_JSON_DEPTH = 16
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
+# The merged schema of an events array whose elements are all flat objects:
+# plain key names, each with a scalar type (no nested OBJECT or ARRAY).
+_FLAT_EVENTS = (r"^ARRAY<OBJECT<[A-Za-z_][A-Za-z0-9_]*: [A-Z]+(\(\d+,\d+\))?"
+                r"(, [A-Za-z_][A-Za-z0-9_]*: [A-Z]+(\(\d+,\d+\))?)*>>$")
+
+
+def _wrong_type_pattern(names: list[str], allowed: str) -> str:
+    """Matches a flat merged schema in which one of ``names`` has another type."""
+    return rf"(<|, )({'|'.join(names)}): (?!({allowed})(,|>))"
+
+
+_WRONG_TYPES = [
+    _wrong_type_pattern([n for n, t in EVENT_FIELDS if isinstance(t, T.DoubleType)],
+                        r"TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID"),
+    _wrong_type_pattern([n for n, t in EVENT_FIELDS if isinstance(t, T.BooleanType)],
+                        "BOOLEAN|VOID"),
+    _wrong_type_pattern([n for n, t in EVENT_FIELDS if isinstance(t, T.StringType)],
+                        "STRING|VOID"),
+]
+
 
 def _absent_or(t: Column, ok: Column) -> Column:
     return t.isNull() | (t == "VOID") | ok
@@ -62,9 +85,11 @@ def _single_value(body: Column) -> Column:
     return s == "0"
 
 
-def _body_reject_reason(body: Column) -> Column:
-    """'malformed' when a 200 body does not decode wholly, else null."""
-    v = F.try_parse_json(body)
+def _body_reject_reason(body: Column, v: Column) -> Column:
+    """'malformed' when a 200 body does not decode wholly, else null.
+
+    ``v`` is the body parsed with ``try_parse_json``.
+    """
     top = F.schema_of_variant(v)
     seis = F.schema_of_variant(F.variant_get(v, "$.seiscomp", "variant"))
     events_t = F.schema_of_variant(F.variant_get(v, "$.seiscomp.events", "variant"))
@@ -87,43 +112,85 @@ def _body_reject_reason(body: Column) -> Column:
             good = good & chk
         return ~good
 
+    # Fast path: the schema of the whole array merges its elements' types,
+    # and a conflict merges to VARIANT. When the merged schema is flat and
+    # every known key has its type, every event is well typed. Anything else
+    # falls back to checking event by event.
+    flat_ok = events_t.rlike(_FLAT_EVENTS)
+    for pattern in _WRONG_TYPES:
+        flat_ok = flat_ok & ~events_t.rlike(pattern)
+    events_ok = (F.when(events_t.isNull() | events_t.isin("VOID", "ARRAY<VOID>") | flat_ok,
+                        F.lit(True))
+                 .otherwise(F.coalesce(~F.exists(events, bad_event), F.lit(True))))
     well_formed = (
         v.isNotNull() & top.startswith("OBJECT") & _single_value(body)
         & _absent_or(seis, seis.startswith("OBJECT"))
         & _absent_or(events_t, events_t.startswith("ARRAY"))
         & _absent_or(last_t, last_t == "STRING")
-        & F.coalesce(~F.exists(events, bad_event), F.lit(True))
+        & events_ok
     )
     return F.when(~well_formed, F.lit("malformed"))
 
 
 def with_reject_reason(responses: DataFrame) -> DataFrame:
-    """Add ``reason``: 'http_status' for a non-200 status, 'malformed' for a bad body."""
-    return responses.withColumn(
+    """Add ``reason``: 'http_status' for a non-200 status, 'malformed' for a bad body.
+
+    Each 200 body is parsed once, in its own projection, and every check reads
+    the parsed value.
+    """
+    status_ok = F.col("http_status").isNotNull() & (F.col("http_status") == 200)
+    parsed = responses.withColumn("_parsed", F.when(status_ok, F.try_parse_json("body")))
+    return parsed.withColumn(
         "reason",
-        F.when(F.col("http_status").isNull() | (F.col("http_status") != 200),
-               F.lit("http_status"))
-        .otherwise(_body_reject_reason(F.col("body"))))
+        F.when(~status_ok, F.lit("http_status"))
+        .otherwise(_body_reject_reason(F.col("body"), F.col("_parsed")))).drop("_parsed")
+
 
+def _spread(responses: DataFrame) -> DataFrame:
+    """Spread the bodies over all cores when the input has fewer splits than cores.
 
-def response_rejects(responses: DataFrame) -> DataFrame:
-    """Responses rejected whole, with the reason: (response_id, poll_id, http_status, reason)."""
-    return (with_reject_reason(responses)
-            .filter(F.col("reason").isNotNull())
+    Parsing is CPU-bound and bodies can be large, so a handful of input files
+    would otherwise leave most cores idle. Inputs with enough splits are left
+    as they are, with no shuffle.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
+
+
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """Check and parse every response once.
+
+    Returns ``response_id, poll_id, received_at, http_status, reason, events``
+    where ``reason`` is null for an accepted response and ``events`` is its
+    typed event array (null for a rejected one).
+    """
+    checked = with_reject_reason(_spread(responses))
+    events = F.from_json("body", RESPONSE_SCHEMA).getField("seiscomp").getField("events")
+    return checked.select("response_id", "poll_id", "received_at", "http_status", "reason",
+                          F.when(F.col("reason").isNull(), events).alias("events"))
+
+
+def response_rejects(decoded: DataFrame) -> DataFrame:
+    """Responses rejected whole, with the reason: (response_id, poll_id, http_status, reason).
+
+    ``decoded`` comes from :func:`decode_responses`. Read it from a written
+    table on large inputs: the optimizer pushes this filter below the
+    decoding, which would then run again in the filter.
+    """
+    return (decoded.filter(F.col("reason").isNotNull())
             .select("response_id", "poll_id", "http_status", "reason"))
 
 
-def explode_events(checked: DataFrame) -> DataFrame:
+def explode_events(decoded: DataFrame) -> DataFrame:
     """One row per event of each accepted response, in array order (``pos`` from 0).
 
-    ``checked`` carries ``reason`` from :func:`with_reject_reason`; fields keep
-    their JSON values, with null for a missing or null key.
+    ``decoded`` comes from :func:`decode_responses`; fields keep their JSON
+    values, with null for a missing or null key. A rejected response has a
+    null array and so gives no rows; no filter is needed, so none can be
+    pushed below the decoding.
     """
-    accepted = checked.filter(F.col("reason").isNull())
-    decoded = accepted.select(
-        "response_id", "poll_id", "received_at",
-        F.from_json("body", RESPONSE_SCHEMA).getField("seiscomp").getField("events")
-        .alias("events"))
     exploded = decoded.select(
         "response_id", "poll_id", "received_at",
         F.posexplode("events").alias("pos", "event"))
@@ -133,5 +200,5 @@ def explode_events(checked: DataFrame) -> DataFrame:
 
 
 def feed_events(responses: DataFrame) -> DataFrame:
-    """Decoded events of all accepted responses (see :func:`explode_events`)."""
-    return explode_events(with_reject_reason(responses))
+    """Decoded events of all accepted raw responses (see :func:`explode_events`)."""
+    return explode_events(decode_responses(responses))

@@ -52,13 +52,19 @@ class TableStore:
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of table ``name`` and return it read back."""
+        """Write ``df`` as a new version of table ``name`` and return it read back.
+
+        ``partition_by`` writes one folder per value; ``sort_within`` orders
+        rows inside each file so that readers can skip row groups.
+        """
         version, path = self.new_version_path(name)
+        if partition_by:
+            # Group rows by output folder, but let adaptive execution split a
+            # folder that holds a large share of all rows over several tasks
+            # (a plain repartition would send each folder to one task).
+            df = df.hint("rebalance", *partition_by)
         if sort_within:
-            keys = (partition_by or []) + sort_within
-            df = df.repartition(*[F.col(c) for c in (partition_by or sort_within)]) \
-                if partition_by else df
-            df = df.sortWithinPartitions(*keys)
+            df = df.sortWithinPartitions(*((partition_by or []) + sort_within))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from quakelens.sources.feed import EVENT_FIELDS, feed_events, response_rejects
+from quakelens.sources.feed import EVENT_FIELDS, decode_responses, feed_events, response_rejects
 
 NUMERIC = {"mag", "lat", "lon", "depth"}
 
@@ -82,7 +82,7 @@ def test_feed_decoding_matches_python_json(spark):
     df = spark.createDataFrame(rows, "response_id long, poll_id long, http_status int, body string")
     df = df.selectExpr("*", "TIMESTAMP'2026-01-05 00:00:00' AS received_at")
     want_rejects, want_rows = _expected(bodies, statuses)
-    got_rejects = {r["response_id"]: r["reason"] for r in response_rejects(df).collect()}
+    got_rejects = {r["response_id"]: r["reason"] for r in response_rejects(decode_responses(df)).collect()}
     assert got_rejects == want_rejects
     got_rows = sorted(((r["response_id"], r["pos"], r["eventID"], r["mag"], r["felt"], r["region"],
                         r["lat"]) for r in feed_events(df).collect()), key=repr)
