@@ -29,6 +29,15 @@ All steps are equi-joins on cell keys and per-event aggregates; nothing is
 collected to the driver and there is no events-by-places product. Event
 points are deduplicated first, so one coordinate shared by many events is
 searched once.
+
+Dense places
+------------
+The finest cell bounds how many points an event near a cluster must compare
+with. :func:`grid_depth` measures, in one aggregation over the place points,
+the densest cell at each candidate depth and picks the shallowest depth whose
+densest cell holds at most ``max_per_cell`` points; each extra depth adds a
+level eight times finer below the three fixed ones. So a cluster packed into a
+few kilometres gets small cells, and sparse data keeps the short hierarchy.
 """
 
 from __future__ import annotations
@@ -38,25 +47,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 LEVEL_FACTOR = 8
-FINEST_CELL_DEG = 1.0 / 8.0
-LEVELS = 3            # cell sizes FINEST * 8**k for k = 0..LEVELS-1 (1/8, 1 and 8 degrees)
+BASE_FINEST_DEG = 1.0 / 8.0
+BASE_LEVELS = 3       # cell sizes BASE_FINEST * 8**k for k = 0..2 (1/8, 1 and 8 degrees)
 TOP_CLAMP = 4         # top-level cell indices are clamped to [-TOP_CLAMP, TOP_CLAMP - 1]
+MAX_EXTRA_LEVELS = 5  # finest possible cell: 1/8 / 8**5 degree, about 0.4 m
+MAX_POINTS_PER_CELL = 4096
 _COORD_LIMIT = 1.0e6  # coordinates are clamped to this range for cell numbering only
 
 
-def _cell0(v: Column) -> Column:
-    clamped = F.least(F.greatest(v, F.lit(-_COORD_LIMIT)), F.lit(_COORD_LIMIT))
-    return F.floor(clamped / F.lit(FINEST_CELL_DEG))
+class _Grid:
+    """A cell hierarchy: finest cell size and number of levels below the top."""
+
+    def __init__(self, extra: int = 0):
+        self.finest = BASE_FINEST_DEG / float(LEVEL_FACTOR ** extra)
+        self.levels = BASE_LEVELS + extra
+
+    def cell0(self, v: Column) -> Column:
+        clamped = F.least(F.greatest(v, F.lit(-_COORD_LIMIT)), F.lit(_COORD_LIMIT))
+        return F.floor(clamped / F.lit(self.finest))
 
+    def level(self, c0: Column, k: int) -> Column:
+        """Cell index at level ``k`` from the finest index (exact: powers of two)."""
+        if k == 0:
+            return c0
+        idx = F.floor(c0 / F.lit(float(LEVEL_FACTOR ** k)))
+        if k == self.levels:
+            idx = F.least(F.greatest(idx, F.lit(-TOP_CLAMP)), F.lit(TOP_CLAMP - 1))
+        return idx
 
-def _level(c0: Column, k: int) -> Column:
-    """Cell index at level ``k`` from the finest index (exact: powers of two)."""
-    if k == 0:
-        return c0
-    idx = F.floor(c0 / F.lit(float(LEVEL_FACTOR ** k)))
-    if k == LEVELS:
-        idx = F.least(F.greatest(idx, F.lit(-TOP_CLAMP)), F.lit(TOP_CLAMP - 1))
-    return idx
+
+def grid_depth(points: DataFrame, max_per_cell: int = MAX_POINTS_PER_CELL,
+               max_extra: int = MAX_EXTRA_LEVELS) -> int:
+    """Extra levels needed so that no finest cell holds more than ``max_per_cell`` points.
+
+    One aggregation over the distinct place points counts points per cell at
+    every candidate depth and returns one small row per depth.
+    """
+    depths = F.explode(F.array(*[
+        F.struct(F.lit(e).alias("e"), _Grid(e).cell0(F.col("px")).alias("cx"),
+                 _Grid(e).cell0(F.col("py")).alias("cy"))
+        for e in range(max_extra + 1)])).alias("c")
+    densest = (points.select(depths).groupBy("c.e", "c.cx", "c.cy").count()
+               .groupBy("e").agg(F.max("count").alias("densest")).collect())
+    fits = [r["e"] for r in densest if r["densest"] <= max_per_cell]
+    return min(fits) if fits else max_extra
 
 
 def place_points(places: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
@@ -81,18 +115,19 @@ def place_points(places: DataFrame, lon: str = "longitude", lat: str = "latitude
                     "best.alternatenames"))
 
 
-def _with_cells(points: DataFrame, x: str, y: str) -> DataFrame:
-    c0x, c0y = _cell0(F.col(x)), _cell0(F.col(y))
+def _with_cells(points: DataFrame, x: str, y: str, grid: _Grid) -> DataFrame:
+    c0x, c0y = grid.cell0(F.col(x)), grid.cell0(F.col(y))
     cols = [c0x.alias("c0x"), c0y.alias("c0y")]
+    levels = range(1, grid.levels + 1)
     return points.select("*", *cols).select(
-        "*", *[_level(F.col("c0x"), k).alias(f"c{k}x") for k in range(1, LEVELS + 1)],
-        *[_level(F.col("c0y"), k).alias(f"c{k}y") for k in range(1, LEVELS + 1)])
+        "*", *[grid.level(F.col("c0x"), k).alias(f"c{k}x") for k in levels],
+        *[grid.level(F.col("c0y"), k).alias(f"c{k}y") for k in levels])
 
 
-def _summary(cells: DataFrame, k: int) -> DataFrame:
+def _summary(cells: DataFrame, k: int, grid: _Grid) -> DataFrame:
     """Occupied cells of level ``k``: parent key, box and a representative point."""
     keys = [F.col(f"c{k}x").alias("cx"), F.col(f"c{k}y").alias("cy")]
-    if k < LEVELS:
+    if k < grid.levels:
         keys += [F.col(f"c{k + 1}x").alias("parent_x"), F.col(f"c{k + 1}y").alias("parent_y")]
     return cells.groupBy(*keys).agg(
         F.min("px").alias("min_x"), F.max("px").alias("max_x"),
@@ -123,21 +158,27 @@ def _prune(pairs: DataFrame) -> DataFrame:
     return bounded.filter(F.col("lo") <= F.col("bound")).select("ex", "ey", "cx", "cy", "bound")
 
 
-def nearest_points(event_points: DataFrame, points: DataFrame) -> DataFrame:
+def nearest_points(event_points: DataFrame, points: DataFrame,
+                   extra_levels: int | None = None) -> DataFrame:
     """Nearest place point of each distinct event point.
 
     ``event_points`` has distinct, non-null ``ex, ey``; ``points`` comes from
-    :func:`place_points`. Returns ``ex, ey, px, py, gid, gname, d2``. Event
-    points get no row only when there are no place points at all.
+    :func:`place_points`. ``extra_levels`` deepens the cell hierarchy; by
+    default it is measured with :func:`grid_depth`. Returns ``ex, ey, px, py,
+    gid, gname, d2``. Event points get no row only when there are no place
+    points at all.
     """
-    cells = _with_cells(points.select("px", "py", "gid", "gname"), "px", "py")
-    top = _summary(cells, LEVELS)
+    if extra_levels is None:
+        extra_levels = grid_depth(points)
+    grid = _Grid(extra_levels)
+    cells = _with_cells(points.select("px", "py", "gid", "gname"), "px", "py", grid)
+    top = _summary(cells, grid.levels, grid)
     pairs = (event_points.select("ex", "ey", F.lit(0).alias("_k"))
              .join(F.broadcast(top.withColumn("_k", F.lit(0))), "_k")
              .withColumn("bound", F.lit(float("inf"))))
     pairs = _prune(pairs)
-    for k in range(LEVELS - 1, -1, -1):
-        children = _summary(cells, k)
+    for k in range(grid.levels - 1, -1, -1):
+        children = _summary(cells, k, grid)
         pairs = _prune(
             pairs.join(children,
                        (pairs["cx"] == children["parent_x"])

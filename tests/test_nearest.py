@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from quakelens.operators.enrich import enriched_events
-from quakelens.operators.nearest import nearest_points, place_cells, place_points
+from quakelens.operators.nearest import grid_depth, nearest_points, place_cells, place_points
 
 
 def _places(rng: random.Random) -> list[tuple]:
@@ -66,6 +66,31 @@ def test_nearest_points_equals_brute_force(spark):
     assert got["exact"] == 3 and got["tie"] == 100000
 
 
+def test_deeper_grid_for_a_packed_cluster_equals_brute_force(spark):
+    rng = random.Random(5)
+    # 400 distinct places packed into about 1 km, plus a sparse background.
+    places = [(i, f"k{i}", 38.0 + rng.random() * 0.01, 20.0 + rng.random() * 0.01, "AA")
+              for i in range(1, 401)]
+    places += [(1000 + i, f"b{i}", rng.uniform(-60, 60), rng.uniform(-170, 170), "BB")
+               for i in range(100)]
+    events = [(f"e{i}", 38.0 + rng.random() * 0.012, 20.0 + rng.random() * 0.012)
+              for i in range(150)]
+    events += [(f"f{i}", rng.uniform(-70, 70), rng.uniform(-175, 175)) for i in range(50)]
+    pdf = spark.createDataFrame(places, "geonameid long, name string, latitude double, "
+                                        "longitude double, country string")
+    pdf = pdf.withColumn("alternatenames", F.lit(None).cast("string"))
+    pts = place_points(pdf)
+    assert grid_depth(pts, max_per_cell=16) >= 2
+    assert grid_depth(pts) == 0
+    edf = spark.createDataFrame(events, "event_id string, lat double, lon double")
+    ev_pts = edf.select(F.col("lon").alias("ex"), F.col("lat").alias("ey")).distinct()
+    want = _brute(events, places)
+    for extra in (0, grid_depth(pts, max_per_cell=16), 5):
+        got_pts = {(r["ex"], r["ey"]): r["gid"]
+                   for r in nearest_points(ev_pts, pts, extra_levels=extra).collect()}
+        assert {eid: got_pts[(lon, lat)] for eid, lat, lon in events} == want
+
+
 def test_enriched_events_keeps_every_event(spark):
     places = [(1, "Alpha", 10.0, 10.0, "AA", "a,b"), (2, "Beta", -10.0, -10.0, "ZZ", None)]
     countries = [("AA", "Aland"), ("BB", "Bland")]
