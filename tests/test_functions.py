@@ -142,3 +142,19 @@ def test_geodesic_distance_matches_converged_iteration(spark):
             assert want is not None
             assert r["metres"] == pytest.approx(want, rel=1e-9, abs=1e-6)
     assert sum(1 for r in got if r["fallback"]) <= 2
+
+
+def test_week_grains_at_year_edges(spark):
+    rows = [(dt.datetime(2023, 1, 1, 8, 0),), (dt.datetime(2024, 12, 30, 8, 0),), (None,)]
+    df = spark.createDataFrame(rows, "t timestamp")
+    grains = ["day_of_week_index", "week", "week_num", "year_num"]
+    got = [tuple(r) for r in
+           df.select(*[times.time_grain(F.col("t"), g).alias(g) for g in grains]).collect()]
+    assert got == [(0, dt.datetime(2022, 12, 26), 52, 2023), (1, dt.datetime(2024, 12, 30), 1, 2024),
+                   (None, None, None, None)]
+
+
+def test_display_round_is_half_away_from_zero(spark):
+    got = _values(spark, [(2.5,), (-2.5,), (0.45,), (None,)], "x double",
+                  tiers.display_round(F.col("x"), 0))
+    assert got == [3.0, -3.0, 0.0, None]
