@@ -47,8 +47,10 @@ class TableStore:
         return version, f"{self.root}/{name}/v={version}"
 
     def commit(self, name: str, version: str, path: str) -> None:
-        entry = self.spark.createDataFrame([(version, path)], "version string, path string")
-        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        # One literal row built on the JVM side; no Python rows to serialise.
+        entry = self.spark.range(1, numPartitions=1).select(
+            F.lit(version).alias("version"), F.lit(path).alias("path"))
+        entry.write.mode("append").parquet(self._log_path(name))
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
