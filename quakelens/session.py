@@ -21,7 +21,12 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "quakelens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution on."""
+    """A session configured the way the jobs expect.
+
+    UTC session time, adaptive execution (partition coalescing and skew
+    splitting) on, the UI off, and whole-stage code generation kept to
+    methods the JIT compiler will compile.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +35,10 @@ def build_session(app_name: str = "quakelens", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # A generated method above HotSpot's 8000-bytecode limit is never
+        # JIT-compiled; such stages (the chained geodesic solver) run faster
+        # with Spark's non-fused evaluation, which this limit selects.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
