@@ -17,7 +17,7 @@ the cell's bounding box (of its actual points) and one representative point.
 Each distinct event point then walks down the hierarchy (branch and bound,
 after Roussopoulos, Kelley and Vincent, SIGMOD 1995):
 
-1. pair the event with every top cell (a bounded broadcast);
+1. pair the event with every occupied top cell (at most 64);
 2. at each level, expand surviving cells into their occupied children;
    the distance to any representative point is an upper bound ``U`` on the
    answer, and the least distance to a child's box is a lower bound, so
@@ -173,8 +173,15 @@ def nearest_points(event_points: DataFrame, points: DataFrame,
     grid = _Grid(extra_levels)
     cells = _with_cells(points.select("px", "py", "gid", "gname"), "px", "py", grid)
     top = _summary(cells, grid.levels, grid)
-    pairs = (event_points.select("ex", "ey", F.lit(0).alias("_k"))
-             .join(F.broadcast(top.withColumn("_k", F.lit(0))), "_k")
+    # Every event fans out to the fixed set of top-level cell keys (at most
+    # (2 * TOP_CLAMP) ** 2); an equi-join with the top summary keeps the
+    # occupied ones. The summary has at most that many rows.
+    top_keys = F.array(*[F.struct(F.lit(x).cast("long").alias("cx"),
+                                  F.lit(y).cast("long").alias("cy"))
+                         for x in range(-TOP_CLAMP, TOP_CLAMP)
+                         for y in range(-TOP_CLAMP, TOP_CLAMP)])
+    fanned = event_points.select("ex", "ey", F.inline(top_keys))
+    pairs = (fanned.join(F.broadcast(top), ["cx", "cy"])
              .withColumn("bound", F.lit(float("inf"))))
     pairs = _prune(pairs)
     for k in range(grid.levels - 1, -1, -1):
