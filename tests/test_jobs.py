@@ -7,8 +7,10 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
+
 from compare import diff, spark_rows
-from quakelens.operators import metrics
+from quakelens.operators import enrich, metrics
 from quakelens.plans import jobs
 from quakelens.sources import backfill
 from quakelens.streaming import jobs as stream_jobs
@@ -90,3 +92,21 @@ def test_recent_events_in_box_equal_plain_filter(spark, data_root):
             and lat_min <= r["lat"] <= lat_max and lon_min <= r["lon"] <= lon_max}
     got = [r["event_id"] for r in jobs.recent_events_in_box(spark, source).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_incremental_refresh_replaces_only_recent_events(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    now = jobs.CATALOGUE_AS_OF
+    staged_cols, staged = spark_rows(jobs.enriched_events(spark, source))
+    rebuilt = jobs.catalogue_rebuild(spark, source, now)
+    places, countries = (spark.read.parquet(os.path.join(source, f"{n}.parquet"))
+                         for n in ("places", "countries"))
+    recent = rebuilt.filter(F.col("updated") >= F.lit(now).cast("timestamp_ntz")
+                            - F.expr("INTERVAL 1 HOUR"))
+    _, changes = spark_rows(enrich.enriched_events(recent, places, countries))
+    changed_ids = {r[0] for r in changes}
+    want = sorted([r for r in staged if r[0] not in changed_ids] + changes, key=repr)
+    cols, got = spark_rows(jobs.enriched_refresh_incremental(spark, source, now))
+    assert cols == staged_cols
+    assert got == want, diff(got, want)
+    assert changed_ids
