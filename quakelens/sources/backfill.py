@@ -131,6 +131,19 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeedSliceSource)
 
 
+def slice_responses(raw: DataFrame) -> DataFrame:
+    """Slice answers in the shape of archived responses, ready for decoding.
+
+    Each slice is one response: its id is the slice number and it counts as
+    received at the slice's upper bound. A transport error leaves the status
+    null, so decoding rejects it like a poll that got no response.
+    """
+    return raw.select(
+        F.col("slice_id").cast("bigint").alias("response_id"),
+        F.col("slice_id").cast("bigint").alias("poll_id"),
+        F.col("hi").alias("received_at"), "http_status", "content_encoding", "body")
+
+
 def archive_slices(spark: SparkSession, deliveries: DataFrame, step_minutes: int) -> DataFrame:
     """The archived deliveries answering each slice, plus the slice they answer.
 
