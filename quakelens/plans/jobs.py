@@ -435,6 +435,18 @@ def agency_weekly_magnitudes(spark: SparkSession, source_dir: str) -> DataFrame:
         m["mag_max"].aggregate())
 
 
+def country_activity_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country of the nearest place and week (from Monday): event count, greatest magnitude.
+
+    Compares how active regions are over time; events without a country form
+    their own group.
+    """
+    mart = mart_rows(spark, source_dir)
+    m = metrics.METRICS_BY_NAME
+    return mart.groupBy("country_name", time_grain(F.col("otime"), "week").alias("week")).agg(
+        m["event_count"].aggregate(), m["mag_max"].aggregate())
+
+
 def mag_tier_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly event counts per magnitude tier."""
     mart = mart_rows(spark, source_dir)

@@ -110,3 +110,27 @@ def test_incremental_refresh_replaces_only_recent_events(spark, data_root):
     assert cols == staged_cols
     assert got == want, diff(got, want)
     assert changed_ids
+
+
+def test_country_activity_by_week_equals_plain_grouping(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    rows = jobs.mart_rows(spark, source).select("event_id", "country_name", "otime", "mag").collect()
+    want = {}
+    for r in rows:
+        if r["otime"] is None:
+            week = None
+        else:
+            t = r["otime"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            day = dt.datetime(t.year, t.month, t.day)
+            week = day - dt.timedelta(days=day.weekday())
+        ids, best = want.get((r["country_name"], week), (set(), None))
+        ids.add(r["event_id"])
+        mag = None if r["mag"] is None else float(r["mag"])
+        best = mag if best is None else (best if mag is None else max(best, mag))
+        want[(r["country_name"], week)] = (ids, best)
+    got = {}
+    for r in jobs.country_activity_by_week(spark, source).collect():
+        week = None if r["week"] is None else \
+            r["week"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        got[(r["country_name"], week)] = (r["event_count"], r["mag_max"])
+    assert got == {k: (len(ids), best) for k, (ids, best) in want.items()}
