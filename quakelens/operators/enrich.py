@@ -62,12 +62,14 @@ def nearest_for_events(events: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _events_without_point(events: DataFrame, places: DataFrame) -> DataFrame:
-    """Events with a null coordinate, kept only when some place is usable."""
-    usable = (places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-              .select(F.lit(1).alias("_k")).limit(1))
-    return (events.filter(F.col("lat").isNull() | F.col("lon").isNull())
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(usable), "_k", "left_semi").drop("_k"))
+    """Events with a null coordinate, kept only when some place is usable.
+
+    Whether any place has both coordinates is one scalar, found by a job that
+    stops at the first such place.
+    """
+    usable = places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    without = events.filter(F.col("lat").isNull() | F.col("lon").isNull())
+    return without if usable.limit(1).count() > 0 else without.limit(0)
 
 
 def enriched_events(events: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
