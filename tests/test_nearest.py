@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quakelens.operators.enrich import enriched_events
@@ -119,3 +121,24 @@ def test_place_cells_counts_distinct_places(spark):
     got = {(r["cell_x"], r["cell_y"]): (r["places"], r["rep_geonameid"])
            for r in place_cells(df).collect()}
     assert got == {(0, 0): (2, 1), (0, -1): (1, 3)}
+
+
+coord = st.tuples(st.integers(-900, 900).map(lambda v: v / 10.0),
+                  st.integers(-1800, 1800).map(lambda v: v / 10.0))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(places=st.lists(coord, min_size=1, max_size=25), events=st.lists(coord, min_size=1,
+                                                                        max_size=15),
+       extra=st.integers(0, 3))
+def test_nearest_equals_brute_force_for_any_grid_depth(spark, places, events, extra):
+    rows = [(i + 1, f"n{i % 3}", lat, lon, "AA") for i, (lat, lon) in enumerate(places)]
+    pdf = spark.createDataFrame(rows, "geonameid long, name string, latitude double, "
+                                      "longitude double, country string")
+    pdf = pdf.withColumn("alternatenames", F.lit(None).cast("string"))
+    evs = [(f"e{i}", lat, lon) for i, (lat, lon) in enumerate(events)]
+    ev_pts = spark.createDataFrame(sorted({(lon, lat) for _, lat, lon in evs}), "ex double, ey double")
+    got = {(r["ex"], r["ey"]): r["gid"]
+           for r in nearest_points(ev_pts, place_points(pdf), extra_levels=extra).collect()}
+    want = _brute(evs, rows)
+    assert {eid: got[(lon, lat)] for eid, lat, lon in evs} == want
