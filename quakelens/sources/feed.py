@@ -188,12 +188,14 @@ def explode_events(decoded: DataFrame) -> DataFrame:
 
     ``decoded`` comes from :func:`decode_responses`; fields keep their JSON
     values, with null for a missing or null key. A rejected response has a
-    null array and so gives no rows; no filter is needed, so none can be
-    pushed below the decoding.
+    null array and so gives no rows. The outer form of the generator is used
+    and its empty rows are dropped after it: for the plain form the optimizer
+    would infer a non-empty-array filter and push it, with the whole decoding,
+    below the repartition that spreads the bodies.
     """
-    exploded = decoded.select(
-        "response_id", "poll_id", "received_at",
-        F.posexplode("events").alias("pos", "event"))
+    exploded = (decoded.select("response_id", "poll_id", "received_at",
+                               F.posexplode_outer("events").alias("pos", "event"))
+                .filter(F.col("pos").isNotNull()))
     return exploded.select(
         "response_id", "poll_id", "received_at", F.col("pos").cast("int").alias("pos"),
         *[F.col("event").getField(n).alias(n) for n in EVENT_COLUMNS])
