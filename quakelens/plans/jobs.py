@@ -3,7 +3,9 @@
 Every job takes ``(spark, source_dir)`` and optional parameters. Jobs whose
 work includes publishing a table (the event table, the staged catalogue, the
 mart, quarantines and reports) write it through :class:`TableStore` under the
-shared folder before returning the published rows.
+shared folder before returning the published rows. Event tables are keyed by
+``event_id``: one row per id, files holding hash ranges of ids in sorted
+order, so a lookup by id reads few row groups.
 
 ``now`` is the as-of time of a run, as UTC wall-clock text; it defaults to
 :data:`CATALOGUE_AS_OF`, the end of the archived polling span, or to the
@@ -90,7 +92,7 @@ def event_upsert(spark: SparkSession, source_dir: str, now: str | None = None) -
     store.publish(dl.event_rejects(deliveries), "quarantine_deliveries")
     result = upsert.upsert(current, catalogue.delivery_arrivals(deliveries),
                            upsert.ntz_literal(_now(spark, now)), catalogue.DELIVERY_ORDER)
-    return store.publish(result, "events_upserted")
+    return store.publish(result, "events_upserted", sort_within=["event_id"])
 
 
 def feed_ingest(spark: SparkSession, source_dir: str, now: str | None = None) -> DataFrame:
@@ -105,7 +107,7 @@ def feed_ingest(spark: SparkSession, source_dir: str, now: str | None = None) ->
                                ["received_at", "response_id", "poll_id", "pos"])
     result = upsert.upsert(current, arrivals, upsert.ntz_literal(_now(spark, now)),
                            catalogue.RESPONSE_ORDER)
-    return store.publish(result, "events_ingested")
+    return store.publish(result, "events_ingested", sort_within=["event_id"])
 
 
 def catalogue_rebuild(spark: SparkSession, source_dir: str, now: str | None = None) -> DataFrame:
@@ -127,7 +129,7 @@ def catalogue_rebuild(spark: SparkSession, source_dir: str, now: str | None = No
                             .withColumn("response_id", F.lit(None).cast("bigint"))))
     store.publish(rejects, "quarantine_events")
     rebuilt = catalogue.rebuild_events(current, decoded, deliveries, upsert.ntz_literal(now))
-    return store.publish(rebuilt, f"events_{_stamp(now)}")
+    return store.publish(rebuilt, f"events_{_stamp(now)}", sort_within=["event_id"])
 
 
 def _current_events(spark: SparkSession, source_dir: str, now: str) -> DataFrame:
