@@ -22,7 +22,11 @@ from quakelens.functions.tiers import depth_tier, mag_tier, seismic_energy
 from quakelens.functions.times import TIME_GRAINS, time_grain
 from quakelens.operators import deliveries as dl
 from quakelens.operators import enrich, lookup, metrics, nearest, polls, quality, upsert
+from quakelens.operators.schema import schema_sync as align
 from quakelens.plans import catalogue
+from quakelens.plans.gazetteer import build_gazetteer, build_release, publish_if_valid
+from quakelens.plans.ranking import global_row_number
+from quakelens.plans.refresh import incremental_merge
 from quakelens.session import dataset_tag, use_utc
 from quakelens.sources import dumps, feed
 from quakelens.sources.store import TableStore
@@ -251,8 +255,6 @@ def enriched_refresh_incremental(spark: SparkSession, source_dir: str,
     a changed event are rewritten (dynamic partition overwrite), from a staged
     copy of their new content, so a table is never overwritten while read.
     """
-    from quakelens.plans.refresh import incremental_merge
-
     now = _now(spark, now)
     places, countries = _tables(spark, source_dir, "places", "countries")
     store = _store(spark, source_dir)
@@ -291,8 +293,6 @@ def _published_order() -> list:
 
 def newest_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalogue in published order with 1-based positions."""
-    from quakelens.plans.ranking import global_row_number
-
     mart = mart_rows(spark, source_dir).select(
         "event_id", "otime", F.col("mag").cast("double").alias("mag"), "region")
     return global_row_number(mart, _published_order(), "rn").select(
@@ -593,8 +593,6 @@ def dump_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _load_dump(spark: SparkSession, source_dir: str, file: str, table: str) -> DataFrame:
-    from quakelens.plans.gazetteer import publish_if_valid
-
     (lines,) = _tables(spark, source_dir, "dump_lines")
     return publish_if_valid(_store(spark, source_dir), lines, file, table)
 
@@ -616,8 +614,6 @@ def countries_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gazetteer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checked lookup tables from the gazetteer as loaded; returns the places table."""
-    from quakelens.plans.gazetteer import build_gazetteer
-
     places, names, countries = _tables(spark, source_dir, "places", "alternate_names",
                                        "countries")
     return build_gazetteer(_store(spark, source_dir), "gazetteer", places, names, countries)
@@ -625,8 +621,6 @@ def gazetteer_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gazetteer_release_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checked lookup tables from the raw lines of a new release; returns the places table."""
-    from quakelens.plans.gazetteer import build_release
-
     (lines,) = _tables(spark, source_dir, "dump_lines")
     return build_release(_store(spark, source_dir), lines)
 
@@ -650,8 +644,6 @@ def schema_sync(spark: SparkSession, source_dir: str, model: str = REVISED_EVENT
     """
     from pyspark.sql import types as T
 
-    from quakelens.operators.schema import schema_sync as align
-
     (events,) = _tables(spark, source_dir, "quake_events")
     target = T._parse_datatype_string(model) if isinstance(model, str) else model
     return _store(spark, source_dir).publish(align(events, target), "events_aligned")
