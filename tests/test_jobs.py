@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -134,3 +135,22 @@ def test_country_activity_by_week_equals_plain_grouping(spark, data_root):
             r["week"].astimezone(dt.timezone.utc).replace(tzinfo=None)
         got[(r["country_name"], week)] = (r["event_count"], r["mag_max"])
     assert got == {k: (len(ids), best) for k, (ids, best) in want.items()}
+
+
+def test_export_writes_one_json_object_per_recent_event(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    recent = {r["event_id"]: r for r in jobs.recent_events_in_box(spark, source).collect()}
+    exported = jobs.recent_events_export(spark, source).collect()
+    assert sorted(r["event_id"] for r in exported) == sorted(recent)
+    keys = ["event_id", "otime", "lat", "lon", "mag", "depth", "region", "country_name",
+            "nearest_place"]
+    for r in exported:
+        obj = json.loads(r["json"])
+        assert list(obj) == keys
+        want = recent[obj["event_id"]]
+        t = want["otime"].astimezone(dt.timezone.utc)
+        assert obj["otime"] == t.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        for k in ("lat", "lon", "mag", "depth"):
+            assert isinstance(obj[k], (int, float)) and obj[k] == pytest.approx(float(want[k]))
+        for k in ("region", "country_name", "nearest_place"):
+            assert obj[k] == want[k]
