@@ -147,14 +147,15 @@ def with_reject_reason(responses: DataFrame) -> DataFrame:
 
 
 def _spread(responses: DataFrame) -> DataFrame:
-    """Spread the bodies over all cores when the input has fewer splits than cores.
+    """Spread the bodies over all cores when the input has very few splits.
 
     Parsing is CPU-bound and bodies can be large, so a handful of input files
-    would otherwise leave most cores idle. Inputs with enough splits are left
-    as they are, with no shuffle.
+    would otherwise leave most cores idle. An input with at least a quarter
+    as many splits as there are cores already keeps the cluster busy and is
+    left as it is: shuffling a large archive would cost more than it gains.
     """
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
+    if responses.rdd.getNumPartitions() * 4 <= cores:
         return responses.repartition(cores)
     return responses
 
