@@ -17,6 +17,7 @@ from quakelens.functions.geo import with_geodesic_distance
 from quakelens.functions.tiers import numeric15
 from quakelens.functions.times import utc_instant
 from quakelens.operators.nearest import nearest_points, place_points
+from quakelens.session import shared_dir
 
 # A country file lists one row per country; beyond this many rows the lookup
 # is joined by shuffle instead of broadcast.
@@ -45,7 +46,11 @@ def nearest_for_events(events: DataFrame, places: DataFrame) -> DataFrame:
     place_alternatenames, place_lat, place_lon, d2, metres, fallback``.
     The search and the distance run once per distinct event point.
     """
-    pts = place_points(places)
+    # The distinct place points feed the grid sizing, the search and the
+    # attribute join; they are written once to the shared checkpoint folder
+    # rather than aggregated from the places three times.
+    shared_dir(places.sparkSession)
+    pts = place_points(places).checkpoint(eager=True)
     ev_pts = (events.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
               .select(F.col("lon").alias("ex"), F.col("lat").alias("ey")).distinct())
     nn = nearest_points(ev_pts, pts)
