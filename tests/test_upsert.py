@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from quakelens.operators.upsert import (EVENT_COLUMNS, fold_arrivals, ntz_literal,
                                         stale_overwrites, state_changes, upsert)
 
@@ -80,3 +83,28 @@ def test_stale_overwrites_are_final_revisions_older_than_the_newest(spark):
         if cur < newest:
             want[eid] = (cur, newest, sum(1 for a in mine if a[5] > cur))
     assert got == want
+
+
+arrival = st.tuples(st.integers(0, 40), st.integers(1, 4), st.integers(0, 3),
+                    st.sampled_from(["a", "b", "c", "s1", "s2"]), st.integers(0, 9),
+                    st.integers(0, 59))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(raw=st.lists(arrival, min_size=1, max_size=30))
+def test_fold_equals_sequential_for_any_arrivals(spark, raw):
+    stored_rows = [(eid, T0, T0, 1.0, "mb", 0.0, 0.0, 5.0, "XX", "A", "C", "a", None, "old",
+                    dt.datetime(2026, 1, 4)) for eid in ("s1", "s2", "s3")]
+    arrivals = {}
+    for minute, poll, pos, eid, mag, second in raw:
+        key = (T0 + dt.timedelta(minutes=minute), poll, pos)
+        arrivals[key] = key + (eid, T0 + dt.timedelta(seconds=second),
+                               T0 + dt.timedelta(minutes=minute // 2), float(mag), "ml", 1.0,
+                               2.0, 3.0, "YY", "M", "R", "m", True, f"r{minute}")
+    rows = list(arrivals.values())
+    current = spark.createDataFrame(stored_rows, SCHEMA + ", etldate timestamp_ntz")
+    arr = spark.createDataFrame(rows, "received_at timestamp_ntz, poll_id int, pos int, " + SCHEMA)
+    result = upsert(current, arr, ntz_literal(NOW), ORDER)
+    got = {r["event_id"]: {c: r[c] for c in EVENT_COLUMNS} for r in result.collect()}
+    stored = {r[0]: dict(zip(COLUMNS + ["etldate"], r)) for r in stored_rows}
+    assert got == _sequential(stored, rows)
