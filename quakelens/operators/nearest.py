@@ -80,9 +80,16 @@ def grid_depth(points: DataFrame, max_per_cell: int = MAX_POINTS_PER_CELL,
                max_extra: int = MAX_EXTRA_LEVELS) -> int:
     """Extra levels needed so that no finest cell holds more than ``max_per_cell`` points.
 
-    One aggregation over the distinct place points counts points per cell at
-    every candidate depth and returns one small row per depth.
+    The usual case, a base grid that already fits, costs one aggregation;
+    otherwise one more aggregation counts points per cell at every candidate
+    depth and returns one small row per depth.
     """
+    base = _Grid(0)
+    densest_base = (points.groupBy(base.cell0(F.col("px")).alias("cx"),
+                                   base.cell0(F.col("py")).alias("cy")).count()
+                    .agg(F.max("count")).first()[0])
+    if densest_base is None or densest_base <= max_per_cell:
+        return 0
     depths = F.explode(F.array(*[
         F.struct(F.lit(e).alias("e"), _Grid(e).cell0(F.col("px")).alias("cx"),
                  _Grid(e).cell0(F.col("py")).alias("cy"))
