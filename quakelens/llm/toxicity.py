@@ -23,13 +23,13 @@ GRAM_LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 20
 #: Expected number of labelled texts to learn from, per class.
 SAMPLE_PER_CLASS = 6_000
-KEPT_BUCKETS = 8_192
+KEPT_BUCKETS = 2_048
 #: Labelled texts that must hold a bucket for it to enter the model.
 LEAST_TEXTS = 3
 #: Tasks that count the sample; each returns one count per class and bucket.
 COUNTING_TASKS = 6
-STEPS = 300
-PENALTY = 1e-3
+STEPS = 1_000
+PENALTY = 1e-5
 REJECT_FROM = 0.7
 #: Characters of a long text that are hashed at a time.
 SPAN = 1 << 16
