@@ -6,8 +6,10 @@ signature is the few smallest shingle hashes, the minimum hashes of the set;
 every pair of them makes a band. Lines that share a band are compared by the
 exact Jaccard similarity of their shingle sets, first with one line of the band,
 then only with lines of the band that other groups hold, so that a large group
-of copies is not compared with itself. Links grow into groups, and of each
-group the line that comes first in the corpus stays.
+of copies is not compared with itself. The one line is that of a random
+occurrence, in a group of edited copies thus most likely the original. Links
+grow into groups, and of each group the line that comes first in the corpus
+stays.
 
 Everything runs as DataFrame expressions, joins and aggregations.
 """
@@ -20,14 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelens.llm.components import connected_components
-from quakelens.llm.work import staged, table
+from quakelens.llm.work import small, staged, table
 
 LEAST_CHARS = 40
 SIMILARITY = 0.8
 SIGNATURE = 4
-#: A window of ten characters at the start of each word, of every twelfth character of a long
-#: word, and of every character of scripts that write words without spaces.
-SHINGLE = r"(?=(.{1,10}))(?:[⺀-￿]|[^\s⺀-￿]{1,12})\s*"
+#: A window of 16 characters at the start of each word, at every twelfth character of a long
+#: word, and at every character of scripts that write words without spaces.
+SHINGLE = r"(?=(.{1,16}))(?:[⺀-￿]|[^\s⺀-￿]{1,12})\s*"
 
 
 def shingles(line: Column) -> Column:
@@ -36,11 +38,11 @@ def shingles(line: Column) -> Column:
         F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))))
 
 
-def bands(hashes: Column) -> Column:
-    """A key for each pair of the smallest hashes; a line with one shingle has that as its key."""
-    smallest = [F.get(hashes, F.lit(i)) for i in range(SIGNATURE)]
-    keys = [F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in combinations(smallest, 2)]
-    return F.when(F.size(hashes) == 1, F.array(smallest[0])).otherwise(F.array_compact(F.array(*keys)))
+def bands(smallest: Column) -> Column:
+    """A key for each pair of a line's smallest hashes; a single hash is its own key."""
+    hashes = [F.get(smallest, F.lit(i)) for i in range(SIGNATURE)]
+    keys = [F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in combinations(hashes, 2)]
+    return F.when(F.size(smallest) == 1, smallest).otherwise(F.array_compact(F.array(*keys)))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -51,59 +53,86 @@ def text_lines(docs: DataFrame) -> DataFrame:
         F.char_length("line") >= LEAST_CHARS).withColumn("hash", F.xxhash64("line"))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of distinct pairs ``a, b`` of line hashes, those with similar shingle sets."""
-    left = sets.select(F.col("hash").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("hash").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return pairs.join(left, "a").join(right, "b").where(
-        shared >= F.lit(SIMILARITY) * (F.size("left") + F.size("right") - shared)).select("a", "b")
+def similar(left: str, right: str) -> Column:
+    shared = F.size(F.array_intersect(left, right))
+    # Sets of very different sizes can't be similar; that is cheaper to see.
+    comparable = F.least(F.size(left), F.size(right)) >= F.lit(SIMILARITY) * F.greatest(F.size(left), F.size(right))
+    return comparable & (shared >= F.lit(SIMILARITY) * (F.size(left) + F.size(right) - shared))
 
 
-def line_groups(lines: DataFrame) -> DataFrame:
-    """``node, component`` of the hashes of all lines that are similar to a different line."""
-    # A column of its own, so that the shingles are computed once and not for every use.
-    hashed = lines.select("hash", shingles(F.col("line")).alias("shingles"))
-    keyed = staged(hashed.select("hash", F.explode(bands(F.col("shingles"))).alias("band")), "bands")
+def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
+    """``node, component`` of the hashes of all lines that are similar to a different line.
+
+    ``signed`` has the ``signature`` of each of ``lines``. What is small in most
+    corpora is written on its own, so that Spark knows its size and can choose
+    to broadcast it.
+    """
+    keyed = signed.select("doc_id", "hash", F.explode(bands(F.col("signature"))).alias("band"))
     # Bands that only copies of one line share need no comparison.
-    shared = keyed.groupBy("band").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where(
-        "first < last").select("band", "first")
-    members = staged(keyed.join(shared, "band").groupBy("band", "first", "hash").agg(F.lit(1).alias("one"))
-                     .drop("one"), "members")
-    compared = members.select("hash").distinct()
-    sets = staged(lines.join(compared, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
+    shared = staged(keyed.groupBy("band").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+                    .where("low < high").select("band"), "shared")
+    found = staged(keyed.join(small(shared), "band"), "found")
+    compared = staged(found.select("hash").distinct(), "compared")
+    sets = staged(lines.select("hash", "line").join(small(compared), "hash", "left_semi").dropDuplicates(["hash"])
                   .select("hash", shingles(F.col("line")).alias("shingles")), "shingles")
-    pairs = members.where("hash <> first").select(F.col("first").alias("a"), F.col("hash").alias("b")).distinct()
-    links = staged(similar_pairs(pairs, sets), "links")
-    groups = connected_components(links)
-    # Members of one band in different groups may still be similar to each other.
-    grouped = staged(members.join(groups.withColumnRenamed("node", "hash"), "hash", "left").select(
-        "band", "hash", "first", F.coalesce("component", "hash").alias("group")), "grouped")
-    split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
-        "low < high").select("band")
-    apart = grouped.join(split, "band", "left_semi")
-    one = apart.select("band", F.col("hash").alias("a"), F.col("group").alias("group_a"), "first")
-    two = apart.select("band", F.col("hash").alias("b"), F.col("group").alias("group_b"))
-    rest = one.join(two, "band").where("group_a < group_b and a <> first and b <> first").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = staged(similar_pairs(rest, sets), "links")
-    return groups if more.isEmpty() else connected_components(links.union(more))
+    centre = found.groupBy("band").agg(F.min_by("hash", F.xxhash64("doc_id", "hash")).alias("centre"))
+    members = staged(found.select("band", "hash").distinct().join(centre, "band"), "members")
+    pairs = members.where("hash <> centre").select("hash", "centre").distinct()
+    links = staged(
+        pairs.join(sets.withColumnRenamed("shingles", "one"), "hash")
+        .join(sets.select(F.col("hash").alias("centre"), F.col("shingles").alias("two")), "centre")
+        .where(similar("one", "two")).select(F.col("hash").alias("a"), F.col("centre").alias("b")), "links")
+    # Members of one band in different groups may still be similar to each other. Those outside the
+    # centre's group look for any similar line inside it; one find joins the groups.
+    outer, inner = split_bands(members, links, sets)
+    found = staged(outer.join(inner, near(outer, inner), "left_semi").select(
+        F.col("group").alias("a"), F.col("main").alias("b")).distinct(), "links")
+    links = links.union(found)
+    # What stayed outside is compared among itself.
+    left, _ = split_bands(members, links, sets)
+    right = left.select("band", F.col("group").alias("other"), F.col("shingles").alias("two"))
+    found = staged(left.join(right, (left["band"] == right["band"]) & (F.col("group") < F.col("other"))
+                             & similar("shingles", "two")).select(
+        F.col("group").alias("a"), F.col("other").alias("b")).distinct(), "links")
+    return connected_components(links.union(found))
+
+
+def near(outer: DataFrame, inner: DataFrame) -> Column:
+    return (outer["band"] == inner["inner_band"]) & similar("shingles", "two")
+
+
+def split_bands(members: DataFrame, links: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of bands whose members form several groups: those outside and those inside the centre's group."""
+    groups = staged(connected_components(links).withColumnRenamed("node", "hash"), "groups")
+    grouped = staged(members.join(small(groups), "hash", "left").select(
+        "band", "hash", "centre", F.coalesce("component", "hash").alias("group")), "grouped")
+    split = staged(grouped.groupBy("band").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        F.max(F.when(F.col("hash") == F.col("centre"), F.col("group"))).alias("main"))
+        .where("low < high").select("band", "main"), "split")
+    apart = staged(grouped.join(small(split), "band").where("hash <> centre").join(sets, "hash").select(
+        "band", "group", "main", "shingles"), "apart")
+    return (apart.where("group <> main"),
+            apart.where("group = main").select(F.col("band").alias("inner_band"), F.col("shingles").alias("two")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, drop``: per document the numbers of its lines that repeat an earlier line of the corpus."""
     lines = text_lines(docs)
-    groups = line_groups(lines).withColumnRenamed("node", "hash")
-    placed = lines.select("doc_id", "line_no", "hash").join(groups, "hash", "left").select(
+    # A column of its own, so that the shingles are computed once and not for every use.
+    hashed = lines.select("doc_id", "line_no", "hash", shingles(F.col("line")).alias("shingles"))
+    signed = staged(hashed.select("doc_id", "line_no", "hash", F.slice("shingles", 1, SIGNATURE).alias("signature")),
+                    "signed")
+    groups = staged(line_groups(lines, signed).withColumnRenamed("node", "hash"), "groups")
+    placed = signed.select("doc_id", "line_no", "hash").join(small(groups), "hash", "left").select(
         "doc_id", "line_no", F.coalesce("component", "hash").alias("group"))
-    placed = staged(placed, "placed")
     # The first document that holds a line of the group, and the first such line in it.
-    kept = placed.groupBy("group").agg(
-        F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    repeats = staged(placed.join(kept, "group"), "repeats")
+    kept = staged(placed.groupBy("group").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n"))
+                  .where("n > 1").drop("n"), "kept")
+    repeats = staged(placed.join(small(kept), "group"), "repeats")
     first_lines = repeats.where("doc_id = first_doc").groupBy("group").agg(F.min("line_no").alias("first_line"))
     dropped = repeats.join(first_lines, "group").where("doc_id <> first_doc or line_no <> first_line")
-    return dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("drop"))
+    return staged(dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("drop")), "dropped")
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,7 +144,7 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines. Rows with equal ids share their dropped line numbers.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    drops = repeated_lines(texts).select(F.col("doc_id").alias("_doc_id"), F.col("drop").alias("_drop"))
+    drops = small(repeated_lines(texts)).select(F.col("doc_id").alias("_doc_id"), F.col("drop").alias("_drop"))
     joined = docs.join(drops, F.col(id_col) == F.col("_doc_id"), "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda line, number: ~F.array_contains("_drop", number))

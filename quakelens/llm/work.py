@@ -10,12 +10,15 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import quakelens
 from quakelens.session import shared_dir
 
 #: Rows that one Arrow record batch is cut into before a batch of texts is worked on.
 SLICE_ROWS = 512
+#: Rows of a narrow table that every executor can hold: about 50 MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,6 +37,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame) -> DataFrame:
+    """A staged table of few columns, marked to be broadcast if it has few rows.
+
+    Beyond ``BROADCAST_ROWS`` it joins like any other table, by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that Python objects of few texts live at a time."""
     for batch in batches:
