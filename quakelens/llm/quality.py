@@ -37,27 +37,20 @@ BOUNDS = {"words": (3, 8, 20, 60), "symbol_share": (0.0, 0.02, 0.1), "capital_sh
           "mark_share": (0.01, 0.06, 0.15), "distinct_share": (0.3, 0.6, 0.85), "digit_share": (0.0, 0.05, 0.2),
           "word_length": (2.5, 4.0, 7.0, 10.0)}
 FEATURES = 1 + sum(len(b) + 1 for b in BOUNDS.values()) + 2
-_NO_SYMBOLS = str.maketrans("", "", SYMBOLS)
-_MARKS = str.maketrans("", "", "!?;:/\\=+_~^@[]{}\"'")
-_DIGITS = str.maketrans("", "", "0123456789")
-_CAPITALS = str.maketrans("", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÙÚÛÜ")
-#: The white space between words; other characters belong to words.
-BLANKS = " \t\n\x0b\x0c\r"
-_BLANK_TO_SPACE = str.maketrans(dict.fromkeys(BLANKS, " "))
+#: The signs whose shares of a line are measured, as UTF-8.
+_SYMBOLS, _MARKS, _DIGITS = SYMBOLS.encode(), b"!?;:/\\=+_~^@[]{}\"'", b"0123456789"
+_CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_ENDS = tuple(sign.encode() for sign in ".!?…。")
 
 
-def split_words(text: str) -> list[str]:
-    return [w for w in text.translate(_BLANK_TO_SPACE).split(" ") if w]
-
-
-def line_measures(words: list[str], repeated: bool) -> list[float]:
+def line_measures(words: list[bytes], repeated: bool) -> list[float]:
     """The measures of one line, and whether it equals an earlier one."""
-    joined = "".join(words)
-    chars = len(joined)
-    return [len(words), (chars - len(joined.translate(_NO_SYMBOLS))) / chars,
-            (chars - len(joined.translate(_CAPITALS))) / chars, (chars - len(joined.translate(_MARKS))) / chars,
-            len(set(words)) / len(words), (chars - len(joined.translate(_DIGITS))) / chars,
-            chars / len(words), repeated, joined[-1] in ".!?…。"]
+    joined = b"".join(words)
+    size, chars = len(joined), len(joined.decode("utf-8", "replace"))
+    symbols, capitals, marks, digits = (
+        (size - len(joined.translate(None, signs))) / chars for signs in (_SYMBOLS, _CAPITALS, _MARKS, _DIGITS))
+    return [len(words), symbols, capitals, marks, len(set(words)) / len(words), digits, chars / len(words),
+            repeated, joined.endswith(_ENDS)]
 
 
 def features(measures: np.ndarray) -> np.ndarray:
@@ -76,10 +69,11 @@ def read_text(text: str | None) -> tuple[tuple[int, int, int, int, int], np.ndar
     The counts are words, characters in words, symbols, repeated lines, and
     words in three-word windows that occur at least twice.
     """
-    text = text or ""
-    lines, seen, repeats, measures, words = text.split("\n"), set(), 0, [], []
-    for line in lines:
-        found = split_words(line)
+    raw = (text or "").encode("utf-8")
+    seen, repeats, measures, words = set(), 0, [], []
+    for line in raw.split(b"\n"):
+        # The white space of bytes is exactly the ASCII characters that part words here.
+        found = line.split()
         if found:
             again = line in seen
             seen.add(line)
@@ -87,16 +81,16 @@ def read_text(text: str | None) -> tuple[tuple[int, int, int, int, int], np.ndar
             measures.append(line_measures(found, again))
             words += found
     chars = np.array([round(m[0] * m[6]) for m in measures], np.int64)
-    symbols = len(text) - len(text.translate(_NO_SYMBOLS))
+    symbols = len(raw) - len(raw.translate(None, _SYMBOLS))
     counts = (len(words), int(chars.sum()), symbols, repeats, repeated_words(words))
     return counts, chars, features(np.array(measures, float).reshape(len(measures), len(BOUNDS) + 2))
 
 
-def repeated_words(words: list[str]) -> int:
+def repeated_words(words: list[bytes]) -> int:
     """Words in three-word windows that occur at least twice, each word counted once."""
     if len(words) < 4:
         return 0
-    number: dict[str, int] = {}
+    number: dict[bytes, int] = {}
     ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
     if len(number) > 1 << 21:  # three numbers no longer fit 63 bits
         pairs = np.unique(ids[:-1] * len(number) + ids[1:], return_inverse=True)[1]
