@@ -110,17 +110,19 @@ class Explorer:
 
     dimensions: dict[str, Column] = field(default_factory=base_dimensions)
     metrics: dict[str, Metric] = field(default_factory=lambda: dict(METRICS_BY_NAME))
+    #: Names of dimensions added as SQL expressions.
+    custom: tuple[str, ...] = ()
 
     def with_dimension(self, name: str, sql: str) -> "Explorer":
-        """Add a dimension written as an SQL expression over the staged columns."""
+        """Add a dimension written as an SQL expression over staged columns and other dimensions."""
         dims = dict(self.dimensions)
         dims[name] = F.expr(sql)
-        return Explorer(dims, dict(self.metrics))
+        return Explorer(dims, dict(self.metrics), (*self.custom, name))
 
     def with_metric(self, metric: Metric) -> "Explorer":
         metrics = dict(self.metrics)
         metrics[metric.name] = metric
-        return Explorer(dict(self.dimensions), metrics)
+        return Explorer(dict(self.dimensions), metrics, self.custom)
 
 
 def metrics_by(df: DataFrame, by: list[str] | None = None,
@@ -138,22 +140,36 @@ def metrics_by(df: DataFrame, by: list[str] | None = None,
 def display_metrics(df: DataFrame, explorer: Explorer | None = None) -> DataFrame:
     """Round each metric column for display, as its declaration says."""
     ex = explorer or Explorer()
-    return df.select(*[ex.metrics[c].display(F.col(c)).alias(c) if c in ex.metrics
+    return df.select(*[ex.metrics[c].display(F.col(c)).alias(c, metadata=df.schema[c].metadata) if c in ex.metrics
                        else F.col(c) for c in df.columns])
 
 
+def _with_dimensions(df: DataFrame, explorer: Explorer) -> DataFrame:
+    """``df`` with every declared dimension as a column, in order of declaration.
+
+    Later dimensions can thus be expressions over earlier ones, and filters can
+    name any. Columns that an exploration doesn't use are pruned by the optimizer.
+    """
+    declared = {n: c for n, c in explorer.dimensions.items() if n not in df.columns}
+    custom = [n for n in declared if n in explorer.custom]
+    rows = df.withColumns({n: c for n, c in declared.items() if n not in custom})
+    for name in custom:
+        rows = rows.withColumn(name, declared[name])
+    return rows
+
+
 def explore(df: DataFrame, dimensions: list[str], metrics: list[str],
             filters: list[str] | None = None, metric_filters: list[str] | None = None,
             order: list[tuple[str, bool]] | None = None, limit: int | None = None,
             explorer: Explorer | None = None) -> DataFrame:
     """Group by dimensions, compute metrics, filter, order and cap the rows.
 
-    ``filters`` are SQL predicates on staged columns, applied before grouping;
+    ``filters`` are SQL predicates on staged columns and declared dimensions, applied before grouping;
     ``metric_filters`` are predicates on the result, applied after. ``order``
-    lists (column, descending) pairs. The row cap is ``min(limit, 50000)``.
+    lists (column, descending) pairs. Without a ``limit`` all rows are returned.
     """
     ex = explorer or Explorer()
-    rows = df
+    rows = _with_dimensions(df, ex)
     for f in filters or []:
         rows = rows.filter(F.expr(f))
     if metrics:
@@ -162,8 +178,7 @@ def explore(df: DataFrame, dimensions: list[str], metrics: list[str],
         out = rows.select(*[ex.dimensions[d].alias(d) for d in dimensions]).distinct()
     for f in metric_filters or []:
         out = out.filter(F.expr(f))
-    cap = MAX_RESULT_ROWS if limit is None else min(limit, MAX_RESULT_ROWS)
     if order:
         out = out.orderBy(*[F.col(c).desc_nulls_first() if desc else F.col(c).asc_nulls_last()
                             for c, desc in order])
-    return out.limit(cap)
+    return out if limit is None else out.limit(limit)

@@ -136,13 +136,6 @@ def catalogue_rebuild(spark: SparkSession, source_dir: str, now: str | None = No
     return store.publish(rebuilt, f"events_{_stamp(now)}", sort_within=["event_id"])
 
 
-def _current_events(spark: SparkSession, source_dir: str, now: str) -> DataFrame:
-    """The published rebuilt event table for ``now``, building it when absent."""
-    store = _store(spark, source_dir)
-    table = store.read(f"events_{_stamp(now)}")
-    return table if table is not None else catalogue_rebuild(spark, source_dir, now)
-
-
 def state_changes(spark: SparkSession, source_dir: str, now: str | None = None) -> DataFrame:
     """Change feed of the delivery upsert: inserted, updated or redelivered per event."""
     current, deliveries = _tables(spark, source_dir, "quake_events", "quake_deliveries")
@@ -213,11 +206,11 @@ def events_without_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_refresh(spark: SparkSession, source_dir: str, now: str | None = None) -> DataFrame:
-    """Publish the analytics catalogue: the enriched current event state."""
+    """Publish the analytics catalogue: the enriched event state after all deliveries there are now."""
     now = _now(spark, now)
     places, countries = _tables(spark, source_dir, "places", "countries")
     store = _store(spark, source_dir)
-    staged = enrich.enriched_events(_current_events(spark, source_dir, now), places, countries)
+    staged = enrich.enriched_events(catalogue_rebuild(spark, source_dir, now), places, countries)
     return store.publish(staged, f"mart_{_stamp(now)}")
 
 
@@ -261,7 +254,7 @@ def enriched_refresh_incremental(spark: SparkSession, source_dir: str,
     target = store.read("staged_by_date")
     if target is None:
         target = events_layout(spark, source_dir)
-    changes_src = _current_events(spark, source_dir, now).filter(
+    changes_src = catalogue_rebuild(spark, source_dir, now).filter(
         F.col("updated") >= upsert.ntz_literal(now) - F.expr(lookback))
     changes = enrich.enriched_events(changes_src, places, countries)
     merged = incremental_merge(spark, store, "staged_by_date", target, changes)

@@ -11,11 +11,13 @@ still hold them.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quakelens.session import shared_dir
 
@@ -46,10 +48,12 @@ class TableStore:
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
         return version, f"{self.root}/{name}/v={version}"
 
-    def commit(self, name: str, version: str, path: str) -> None:
+    def commit(self, name: str, version: str, path: str, schema: str | None = None) -> None:
+        """Log a finished version; ``schema`` (JSON) lets a table without rows be read back."""
         # One literal row built on the JVM side; no Python rows to serialise.
         entry = self.spark.range(1, numPartitions=1).select(
-            F.lit(version).alias("version"), F.lit(path).alias("path"))
+            F.lit(version).alias("version"), F.lit(path).alias("path"),
+            F.lit(schema).cast("string").alias("schema"))
         entry.write.mode("append").parquet(self._log_path(name))
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
@@ -71,17 +75,25 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.commit(name, version, path)
-        return self.spark.read.parquet(path)
+        self.commit(name, version, path, df.schema.json())
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def current_path(self, name: str) -> str | None:
+    def _current(self, name: str) -> Row | None:
+        log = self.spark.read.schema("version string, path string, schema string")
         try:
-            log = self.spark.read.parquet(self._log_path(name))
+            return log.parquet(self._log_path(name)).orderBy(F.desc("version")).first()
         except AnalysisException:  # no version published yet
             return None
-        row = log.agg(F.max_by("path", "version").alias("path")).first()
+
+    def current_path(self, name: str) -> str | None:
+        row = self._current(name)
         return row["path"] if row else None
 
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        row = self._current(name)
+        if row is None:
+            return None
+        reader = self.spark.read
+        if row["schema"]:
+            reader = reader.schema(StructType.fromJson(json.loads(row["schema"])))
+        return reader.parquet(row["path"])
