@@ -82,38 +82,20 @@ def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
         pairs.join(sets.withColumnRenamed("shingles", "one"), "hash")
         .join(sets.select(F.col("hash").alias("centre"), F.col("shingles").alias("two")), "centre")
         .where(similar("one", "two")).select(F.col("hash").alias("a"), F.col("centre").alias("b")), "links")
-    # Members of one band in different groups may still be similar to each other. Those outside the
-    # centre's group look for any similar line inside it; one find joins the groups.
-    outer, inner = split_bands(members, links, sets)
-    found = staged(outer.join(inner, near(outer, inner), "left_semi").select(
-        F.col("group").alias("a"), F.col("main").alias("b")).distinct(), "links")
-    links = links.union(found)
-    # What stayed outside is compared among itself.
-    left, _ = split_bands(members, links, sets)
-    right = left.select("band", F.col("group").alias("other"), F.col("shingles").alias("two"))
-    found = staged(left.join(right, (left["band"] == right["band"]) & (F.col("group") < F.col("other"))
-                             & similar("shingles", "two")).select(
-        F.col("group").alias("a"), F.col("other").alias("b")).distinct(), "links")
-    return connected_components(links.union(found))
-
-
-def near(outer: DataFrame, inner: DataFrame) -> Column:
-    return (outer["band"] == inner["inner_band"]) & similar("shingles", "two")
-
-
-def split_bands(members: DataFrame, links: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of bands whose members form several groups: those outside and those inside the centre's group."""
-    groups = staged(connected_components(links).withColumnRenamed("node", "hash"), "groups")
-    grouped = staged(members.join(small(groups), "hash", "left").select(
+    groups = staged(connected_components(links), "groups")
+    # Members of one band in different groups may still be similar to each other. One link
+    # between two groups says as much as many.
+    grouped = staged(members.join(groups.withColumnRenamed("node", "hash"), "hash", "left").select(
         "band", "hash", "centre", F.coalesce("component", "hash").alias("group")), "grouped")
-    split = staged(grouped.groupBy("band").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"),
-        F.max(F.when(F.col("hash") == F.col("centre"), F.col("group"))).alias("main"))
-        .where("low < high").select("band", "main"), "split")
-    apart = staged(grouped.join(small(split), "band").where("hash <> centre").join(sets, "hash").select(
-        "band", "group", "main", "shingles"), "apart")
-    return (apart.where("group <> main"),
-            apart.where("group = main").select(F.col("band").alias("inner_band"), F.col("shingles").alias("two")))
+    split = staged(grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
+        "low < high").select("band"), "split")
+    apart = grouped.where("hash <> centre").join(split, "band", "left_semi").join(sets, "hash")
+    one = apart.select("band", F.col("group").alias("first"), F.col("shingles").alias("one"))
+    two = apart.select("band", F.col("group").alias("second"), F.col("shingles").alias("two"))
+    near = (one["band"] == two["band"]) & (F.col("first") < F.col("second")) & similar("one", "two")
+    more = staged(one.join(two, near).select(F.col("first").alias("a"), F.col("second").alias("b")).distinct(),
+                  "links")
+    return groups if more.isEmpty() else connected_components(links.union(more))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
