@@ -29,12 +29,12 @@ SIMILARITY = 0.8
 SIGNATURE = 4
 #: A window of 16 characters at the start of each word, at every twelfth character of a long
 #: word, and at every character of scripts that write words without spaces.
-SHINGLE = r"(?=(.{1,16}))(?:[⺀-￿]|[^\s⺀-￿]{1,12})\s*"
+SHINGLE = r"(?s)(?=([!-\x{10FFFF}].{0,15}))(?:[!-⹿]{1,12}|[⺀-\x{10FFFF}]) *"
 
 
 def shingles(line: Column) -> Column:
     """The hashes of a line's distinct character shingles, smallest first."""
-    return F.array_sort(F.array_distinct(F.transform(
+    return F.sort_array(F.array_distinct(F.transform(
         F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))))
 
 
@@ -53,11 +53,32 @@ def text_lines(docs: DataFrame) -> DataFrame:
         F.char_length("line") >= LEAST_CHARS).withColumn("hash", F.xxhash64("line"))
 
 
+def parities(shingles: Column) -> Column:
+    """Four 64-bit numbers that differ in at most as many bits as two sets differ in hashes."""
+    def flip(part: int) -> Column:
+        return F.aggregate(shingles, F.lit(0).cast("long"), lambda seen, h: F.when(
+            h.bitwiseAND(3) == part, seen.bitwiseXOR(F.call_function(
+                "shiftleft", F.lit(1).cast("long"), F.shiftright(h, 2).bitwiseAND(63).cast("int")))).otherwise(seen))
+    return F.struct(*[flip(part).alias(f"p{part}") for part in range(4)])
+
+
 def similar(left: str, right: str) -> Column:
-    shared = F.size(F.array_intersect(left, right))
-    # Sets of very different sizes can't be similar; that is cheaper to see.
-    comparable = F.least(F.size(left), F.size(right)) >= F.lit(SIMILARITY) * F.greatest(F.size(left), F.size(right))
-    return comparable & (shared >= F.lit(SIMILARITY) * (F.size(left) + F.size(right) - shared))
+    """Whether two sets of hashes, each with its ``parities``, are similar."""
+    one, two = F.col(f"{left}.shingles"), F.col(f"{right}.shingles")
+    total = F.size(one) + F.size(two)
+    # Similar sets differ in few hashes; that is much cheaper to rule out by the parities.
+    apart = sum((F.bit_count(F.col(f"{left}.parities.p{i}").bitwiseXOR(F.col(f"{right}.parities.p{i}")))
+                 for i in range(4)), F.lit(0))
+    shared = F.size(F.array_intersect(one, two))
+    return (apart * (1 + SIMILARITY) <= total * (1 - SIMILARITY) + 1e-6) & (shared >= SIMILARITY * (total - shared))
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after more ``links`` between groups, where a line without a group is its own."""
+    joined = staged(connected_components(links), "joined")
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("smallest"))
+    grown = groups.join(moved, "component", "left").select("node", F.coalesce("smallest", "component").alias("component"))
+    return staged(grown.union(joined.join(groups, "node", "left_anti")), "groups")
 
 
 def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
@@ -74,28 +95,27 @@ def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
     found = staged(keyed.join(small(shared), "band"), "found")
     compared = staged(found.select("hash").distinct(), "compared")
     sets = staged(lines.select("hash", "line").join(small(compared), "hash", "left_semi").dropDuplicates(["hash"])
-                  .select("hash", shingles(F.col("line")).alias("shingles")), "shingles")
+                  .select("hash", shingles(F.col("line")).alias("shingles"))
+                  .select("hash", F.struct("shingles", parities(F.col("shingles")).alias("parities")).alias("set")),
+                  "sets")
     centre = found.groupBy("band").agg(F.min_by("hash", F.xxhash64("doc_id", "hash")).alias("centre"))
     members = staged(found.select("band", "hash").distinct().join(centre, "band"), "members")
     pairs = members.where("hash <> centre").select("hash", "centre").distinct()
-    links = staged(
-        pairs.join(sets.withColumnRenamed("shingles", "one"), "hash")
-        .join(sets.select(F.col("hash").alias("centre"), F.col("shingles").alias("two")), "centre")
-        .where(similar("one", "two")).select(F.col("hash").alias("a"), F.col("centre").alias("b")), "links")
+    links = (pairs.join(sets.withColumnRenamed("set", "one"), "hash")
+             .join(sets.select(F.col("hash").alias("centre"), F.col("set").alias("two")), "centre")
+             .where(similar("one", "two")).select(F.col("hash").alias("a"), F.col("centre").alias("b")))
     groups = staged(connected_components(links), "groups")
     # Members of one band in different groups may still be similar to each other. One link
     # between two groups says as much as many.
     grouped = staged(members.join(groups.withColumnRenamed("node", "hash"), "hash", "left").select(
-        "band", "hash", "centre", F.coalesce("component", "hash").alias("group")), "grouped")
+        "band", "hash", F.coalesce("component", "hash").alias("group")), "grouped")
     split = staged(grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
         "low < high").select("band"), "split")
-    apart = grouped.where("hash <> centre").join(split, "band", "left_semi").join(sets, "hash")
-    one = apart.select("band", F.col("group").alias("first"), F.col("shingles").alias("one"))
-    two = apart.select("band", F.col("group").alias("second"), F.col("shingles").alias("two"))
-    near = (one["band"] == two["band"]) & (F.col("first") < F.col("second")) & similar("one", "two")
-    more = staged(one.join(two, near).select(F.col("first").alias("a"), F.col("second").alias("b")).distinct(),
-                  "links")
-    return groups if more.isEmpty() else connected_components(links.union(more))
+    apart = grouped.join(split, "band", "left_semi").join(sets, "hash")
+    one = apart.select("band", F.col("group").alias("a"), F.col("set").alias("one"))
+    two = apart.select("band", F.col("group").alias("b"), F.col("set").alias("two"))
+    near = (one["band"] == two["band"]) & (F.col("a") < F.col("b")) & similar("one", "two")
+    return merged(groups, one.join(two, near).select("a", "b").distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Operators on whole tables: odd rows, empty tables, extra columns, and groups of copies."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from quakelens.llm import chat, contamination, html, lines, sharding, simhash
 from quakelens.llm.components import connected_components
@@ -29,6 +32,30 @@ def test_repeated_lines_stay_once(docs):
     assert found[3]["text"] is None and found[4]["text"] == "" and found[1]["hash"] == "x"
 
 
+def test_similar_sets_equal_their_plain_jaccard_similarity(spark):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(300):
+        one = rng.sample(range(-10**9, 10**9), rng.randint(1, 90))
+        kept = [x for x in one if rng.random() > 0.12]
+        rows.append((sorted(one), sorted(kept + rng.sample(range(10**9, 10**10), rng.randint(0, 12)))))
+    frame = spark.createDataFrame(rows, "one array<long>, two array<long>").select("*", *[
+        F.struct(F.col(c).alias("shingles"), lines.parities(F.col(c)).alias("parities")).alias(f"{c}_set")
+        for c in ("one", "two")])
+    found = [r[0] for r in frame.select(lines.similar("one_set", "two_set")).collect()]
+    wanted = [5 * len(set(a) & set(b)) >= 4 * len(set(a) | set(b)) for a, b in rows]
+    assert found == wanted and 30 < sum(wanted) < 270
+
+
+def test_edited_copies_of_a_line_leave_one(spark):
+    # Made-up words; each copy changes another one of sixty.
+    words = [f"word{i * 7919 % 9973}" for i in range(60)]
+    copies = [" ".join(words[:i] + ["other"] + words[i + 1:]) for i in range(0, 60, 2)]
+    frame = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in lines.dedupe_lines(frame).collect()}
+    assert found[0] == copies[0] and sum(map(bool, found.values())) == 1
+
+
 def test_copies_share_a_component(docs):
     found = {row["doc_id"]: row["component_id"] for row in simhash.near_duplicates(docs).collect()}
     assert found == {1: 1, 5: 1, 2: 2, 3: 3, 4: 3, 6: 6}
