@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from quakelens.functions.tiers import depth_tier, mag_tier, seismic_energy
 from quakelens.functions.times import TIME_GRAINS, time_grain
 from quakelens.operators import deliveries as dl
-from quakelens.operators import enrich, lookup, metrics, nearest, polls, quality, upsert
+from quakelens.operators import enrich, history, lookup, metrics, nearest, polls, quality, upsert
 from quakelens.operators.schema import schema_sync as align
 from quakelens.plans import catalogue
 from quakelens.plans.gazetteer import build_gazetteer, build_release, publish_if_valid
@@ -154,6 +154,13 @@ def stale_overwrites(spark: SparkSession, source_dir: str, now: str | None = Non
     return upsert.stale_overwrites(arrivals, result, folded, ["poll_id", "pos"])
 
 
+def event_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every accepted revision of each event in arrival order, with what it changed."""
+    current, deliveries = _tables(spark, source_dir, "quake_events", "quake_deliveries")
+    return history.revision_history(current, catalogue.delivery_arrivals(deliveries), catalogue.DELIVERY_ORDER).select(
+        "event_id", "revision", "poll_id", "pos", "received_at", "deliveries", "changed", *dl.VALUE_COLUMNS)
+
+
 def delivery_redundancy(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often overlapping polls re-send each event and revision."""
     (deliveries,) = _tables(spark, source_dir, "quake_deliveries")
