@@ -1,10 +1,10 @@
 """Lines that repeat across texts, exactly or nearly: one of each group stays.
 
-A line is described by its character shingles: windows of characters that begin
-at each word (long words and scripts without spaces begin several). Its
-signature is the few smallest shingle hashes, the minimum hashes of the set;
-every pair of them makes a band. Lines that share a band are compared by the
-exact Jaccard similarity of their shingle sets, first with one line of the band,
+A line is described by its character shingles: the windows of five characters
+that begin at every character. The smallest hashes of the set are a sample of
+it that similar lines mostly share; the first few of the sample, in several
+orders, make one band each. Lines that share a band are compared by the exact
+Jaccard similarity of their whole shingle sets, first with one line of the band,
 then only with lines of the band that other groups hold, so that a large group
 of copies is not compared with itself. The one line is that of a random
 occurrence, in a group of edited copies thus most likely the original. Links
@@ -16,8 +16,6 @@ Everything runs as DataFrame expressions, joins and aggregations.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +24,13 @@ from quakelens.llm.work import small, staged, table
 
 LEAST_CHARS = 40
 SIMILARITY = 0.8
-SIGNATURE = 4
-#: A window of 16 characters at the start of each word, at every twelfth character of a long
-#: word, and at every character of scripts that write words without spaces.
-SHINGLE = r"(?s)(?=([!-\x{10FFFF}].{0,15}))(?:[!-⹿]{1,12}|[⺀-\x{10FFFF}]) *"
+#: Smallest shingle hashes of a line that its bands are made of.
+SAMPLE = 32
+#: Lines of similarity s share a band with a probability of about 1 - (1 - s ** BAND_HASHES) ** BANDS.
+BANDS = 10
+BAND_HASHES = 5
+#: The window of five characters at every character.
+SHINGLE = r"(?s)(?=(.{5}))."
 
 
 def shingles(line: Column) -> Column:
@@ -39,10 +40,15 @@ def shingles(line: Column) -> Column:
 
 
 def bands(smallest: Column) -> Column:
-    """A key for each pair of a line's smallest hashes; a single hash is its own key."""
-    hashes = [F.get(smallest, F.lit(i)) for i in range(SIGNATURE)]
-    keys = [F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in combinations(hashes, 2)]
-    return F.when(F.size(smallest) == 1, smallest).otherwise(F.array_compact(F.array(*keys)))
+    """Keys that similar lines probably share, from the smallest hashes of each.
+
+    Every key takes the first hashes in another order: that of their bits from
+    a further place on, which are as random as the leading ones.
+    """
+    def key(shift: int) -> Column:
+        turned = F.sort_array(F.transform(smallest, lambda h: F.shiftleft(h, shift)))
+        return F.xxhash64(F.lit(shift), F.slice(turned, 1, BAND_HASHES))
+    return F.array(*[key(16 + 3 * i) for i in range(BANDS)])
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -84,11 +90,11 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """``node, component`` of the hashes of all lines that are similar to a different line.
 
-    ``signed`` has the ``signature`` of each of ``lines``. What is small in most
+    ``signed`` has the ``bands`` of each of ``lines``. What is small in most
     corpora is written on its own, so that Spark knows its size and can choose
     to broadcast it.
     """
-    keyed = signed.select("doc_id", "hash", F.explode(bands(F.col("signature"))).alias("band"))
+    keyed = signed.select("doc_id", "hash", F.explode("bands").alias("band"))
     # Bands that only copies of one line share need no comparison.
     shared = staged(keyed.groupBy("band").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
                     .where("low < high").select("band"), "shared")
@@ -123,8 +129,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = text_lines(docs)
     # A column of its own, so that the shingles are computed once and not for every use.
     hashed = lines.select("doc_id", "line_no", "hash", shingles(F.col("line")).alias("shingles"))
-    signed = staged(hashed.select("doc_id", "line_no", "hash", F.slice("shingles", 1, SIGNATURE).alias("signature")),
-                    "signed")
+    sampled = hashed.select("doc_id", "line_no", "hash", F.slice("shingles", 1, SAMPLE).alias("sample"))
+    signed = staged(sampled.select("doc_id", "line_no", "hash", bands(F.col("sample")).alias("bands")), "signed")
     groups = staged(line_groups(lines, signed).withColumnRenamed("node", "hash"), "groups")
     placed = signed.select("doc_id", "line_no", "hash").join(small(groups), "hash", "left").select(
         "doc_id", "line_no", F.coalesce("component", "hash").alias("group"))

@@ -56,6 +56,16 @@ def test_edited_copies_of_a_line_leave_one(spark):
     assert found[0] == copies[0] and sum(map(bool, found.values())) == 1
 
 
+def test_a_changed_letter_does_not_hide_a_copy_of_a_line(spark):
+    # Made-up notices of ordinary length; the second of each pair has one letter changed on purpose.
+    notices = [f"notice {i * 7919 % 9973}: the harbour office of district {i * 31 % 97} opens at {i % 12} on working days"
+               for i in range(0, 400, 20)]
+    rows = [(i, t) for i, t in enumerate(notices)] + [
+        (100 + i, t[:20 + 2 * i] + "#" + t[21 + 2 * i:]) for i, t in enumerate(notices)]
+    found = lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any(r["text"] for r in found if r["doc_id"] >= 100)
+
+
 def test_copies_share_a_component(docs):
     found = {row["doc_id"]: row["component_id"] for row in simhash.near_duplicates(docs).collect()}
     assert found == {1: 1, 5: 1, 2: 2, 3: 3, 4: 3, 6: 6}
