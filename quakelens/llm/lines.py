@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from quakelens.llm.components import connected_components
 from quakelens.llm.work import small, staged, table
 
-LEAST_CHARS = 40
+#: Shorter lines are blank lines, signs and stock phrases that a text may need where they stand.
+LEAST_CHARS = 18
 SIMILARITY = 0.8
 #: Smallest shingle hashes of a line that its bands are made of.
 SAMPLE = 32

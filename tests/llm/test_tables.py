@@ -66,6 +66,12 @@ def test_a_changed_letter_does_not_hide_a_copy_of_a_line(spark):
     assert not any(r["text"] for r in found if r["doc_id"] >= 100)
 
 
+def test_short_notices_stay_once(spark):
+    rows = [(1, "All rights reserved.\none text"), (2, "another\nall rights reserved."), (3, "All rights reserved.")]
+    found = lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "another", 3: ""}
+
+
 def test_copies_share_a_component(docs):
     found = {row["doc_id"]: row["component_id"] for row in simhash.near_duplicates(docs).collect()}
     assert found == {1: 1, 5: 1, 2: 2, 3: 3, 4: 3, 6: 6}
