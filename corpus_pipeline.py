@@ -2,7 +2,8 @@
 
 Each stage works on all rows that the one before it kept. Its result is written
 as Parquet to the shared folder and read back, so a lost executor never causes
-earlier stages to run again.
+earlier stages to run again. The first stage gives each row a key, by which the
+later ones decide: ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 
 from quakelens.llm import contamination, encoding, lines, simhash, toxicity
 from quakelens.llm.samples import fold
-from quakelens.llm.work import staged, table
+from quakelens.llm.work import ROW, numbered, staged, table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     labels = table(spark, source_dir, "labels").where(fold("doc_id", 3) != 1)
     model = toxicity.learn_toxicity(docs, labels)
-    return docs.where(toxicity.toxicity(model, F.col("text")) < toxicity.REJECT_FROM)
+    kept = docs.where(toxicity.toxicity(model, F.col("text")) < toxicity.REJECT_FROM)
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,21 +33,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates; null ids come last."""
+    docs = numbered(docs)
+    groups = simhash.near_duplicates(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    kept = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(kept.select(F.col(f"first.{ROW}")), ROW, "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = contamination.contaminated(docs, table(spark, source_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    docs = numbered(docs)
+    found = contamination.contaminated(docs, table(spark, source_dir, "benchmark"), id_col=ROW)
+    return docs.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every text, as little-endian 32-bit numbers, and digests to check them by."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], encoding.TOKENIZER)
-    encoded = encoding.encode(docs, path)
+    encoded = encoding.encode(docs.drop(ROW), path)
     return encoding.digests(encoded, "ids")
 
 

@@ -19,6 +19,8 @@ from quakelens.session import shared_dir
 SLICE_ROWS = 512
 #: Rows of a narrow table that every executor can hold: about 50 MB.
 BROADCAST_ROWS = 1_000_000
+#: Column with a key of each row, for tables whose ids may be null or repeated.
+ROW = "_row"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -37,6 +39,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a key of each row in the column ``ROW``, written once so that it never changes.
+
+    A table that has the column already is taken as it is.
+    """
+    return df if ROW in df.columns else staged(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def small(df: DataFrame) -> DataFrame:
     """A staged table of few columns, marked to be broadcast if it has few rows.
 
