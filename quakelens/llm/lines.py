@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelens.llm.components import connected_components
-from quakelens.llm.work import small, staged, table
+from quakelens.llm.work import ROW, numbered, small, staged, table
 
 #: Shorter lines are blank lines, signs and stock phrases that a text may need where they stand.
 LEAST_CHARS = 18
@@ -53,10 +53,10 @@ def bands(smallest: Column) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line, hash`` of all lines long enough to be told apart."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """``ROW, doc_id, line_no, line, hash`` of all lines long enough to be told apart."""
+    lines = docs.select(ROW, "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     plain = F.lower(F.trim("line"))
-    return lines.select("doc_id", "line_no", plain.alias("line")).where(
+    return lines.select(ROW, "doc_id", "line_no", plain.alias("line")).where(
         F.char_length("line") >= LEAST_CHARS).withColumn("hash", F.xxhash64("line"))
 
 
@@ -95,26 +95,27 @@ def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
     corpora is written on its own, so that Spark knows its size and can choose
     to broadcast it.
     """
-    keyed = signed.select("doc_id", "hash", F.explode("bands").alias("band"))
+    keyed = signed.select(ROW, "hash", F.explode("bands").alias("band"))
     # Bands that only copies of one line share need no comparison.
     shared = staged(keyed.groupBy("band").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
                     .where("low < high").select("band"), "shared")
     found = staged(keyed.join(small(shared), "band"), "found")
     compared = staged(found.select("hash").distinct(), "compared")
     sets = staged(lines.select("hash", "line").join(small(compared), "hash", "left_semi").dropDuplicates(["hash"])
-                  .select("hash", shingles(F.col("line")).alias("shingles"))
+                  # Half as wide as the hashes that lines are sampled by.
+                  .select("hash", F.transform(shingles(F.col("line")), lambda h: F.hash(h)).alias("shingles"))
                   .select("hash", F.struct("shingles", parities(F.col("shingles")).alias("parities")).alias("set")),
                   "sets")
-    centre = found.groupBy("band").agg(F.min_by("hash", F.xxhash64("doc_id", "hash")).alias("centre"))
+    centre = found.groupBy("band").agg(F.min_by("hash", F.xxhash64(ROW, "hash")).alias("centre"))
     members = staged(found.select("band", "hash").distinct().join(centre, "band"), "members")
     pairs = members.where("hash <> centre").select("hash", "centre").distinct()
     links = (pairs.join(sets.withColumnRenamed("set", "one"), "hash")
              .join(sets.select(F.col("hash").alias("centre"), F.col("set").alias("two")), "centre")
              .where(similar("one", "two")).select(F.col("hash").alias("a"), F.col("centre").alias("b")))
     groups = staged(connected_components(links), "groups")
-    # Members of one band in different groups may still be similar to each other. One link
-    # between two groups says as much as many.
-    grouped = staged(members.join(groups.withColumnRenamed("node", "hash"), "hash", "left").select(
+    # Members of one band in different groups may still be similar to each other, except to the
+    # centre, which all were compared with. One link between two groups says as much as many.
+    grouped = staged(members.where("hash <> centre").join(groups.withColumnRenamed("node", "hash"), "hash", "left").select(
         "band", "hash", F.coalesce("component", "hash").alias("group")), "grouped")
     split = staged(grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
         "low < high").select("band"), "split")
@@ -126,22 +127,23 @@ def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, drop``: per document the numbers of its lines that repeat an earlier line of the corpus."""
+    """``ROW, drop``: per row of ``docs`` the numbers of its lines that repeat an earlier line of the corpus."""
     lines = text_lines(docs)
     # A column of its own, so that the shingles are computed once and not for every use.
-    hashed = lines.select("doc_id", "line_no", "hash", shingles(F.col("line")).alias("shingles"))
-    sampled = hashed.select("doc_id", "line_no", "hash", F.slice("shingles", 1, SAMPLE).alias("sample"))
-    signed = staged(sampled.select("doc_id", "line_no", "hash", bands(F.col("sample")).alias("bands")), "signed")
+    hashed = lines.select(ROW, "doc_id", "line_no", "hash", shingles(F.col("line")).alias("shingles"))
+    sampled = hashed.select(ROW, "doc_id", "line_no", "hash", F.slice("shingles", 1, SAMPLE).alias("sample"))
+    signed = staged(sampled.select(ROW, "doc_id", "line_no", "hash", bands(F.col("sample")).alias("bands")), "signed")
     groups = staged(line_groups(lines, signed).withColumnRenamed("node", "hash"), "groups")
-    placed = signed.select("doc_id", "line_no", "hash").join(small(groups), "hash", "left").select(
-        "doc_id", "line_no", F.coalesce("component", "hash").alias("group"))
-    # The first document that holds a line of the group, and the first such line in it.
-    kept = staged(placed.groupBy("group").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n"))
-                  .where("n > 1").drop("n"), "kept")
-    repeats = staged(placed.join(small(kept), "group"), "repeats")
-    first_lines = repeats.where("doc_id = first_doc").groupBy("group").agg(F.min("line_no").alias("first_line"))
-    dropped = repeats.join(first_lines, "group").where("doc_id <> first_doc or line_no <> first_line")
-    return staged(dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("drop")), "dropped")
+    placed = signed.select(ROW, "doc_id", "line_no", "hash").join(small(groups), "hash", "left").select(
+        ROW, "doc_id", "line_no", F.coalesce("component", "hash").alias("group"))
+    shared = staged(placed.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group"), "shared")
+    repeats = staged(placed.join(small(shared), "group"), "repeats")
+    # The first line in the order of ids, null ids last, then of rows with equal ids.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW, "line_no")
+    first = staged(repeats.groupBy("group").agg(F.min(order).alias("first")).select(
+        "group", F.col(f"first.{ROW}").alias("first_row"), F.col("first.line_no").alias("first_line")), "first")
+    dropped = repeats.join(small(first), "group").where(f"{ROW} <> first_row or line_no <> first_line")
+    return staged(dropped.groupBy(ROW).agg(F.collect_set("line_no").alias("drop")), "dropped")
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,11 +152,12 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Lines are compared in lower case without white space at their ends. Lines of
     fewer than ``LEAST_CHARS`` characters always stay, as do all rows: a text of
     which nothing new is left becomes empty. Null texts stay null and have no
-    lines. Rows with equal ids share their dropped line numbers.
+    lines. Ids may be null or repeated: each row is a text of its own.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    drops = small(repeated_lines(texts)).select(F.col("doc_id").alias("_doc_id"), F.col("drop").alias("_drop"))
-    joined = docs.join(drops, F.col(id_col) == F.col("_doc_id"), "left")
+    rows = numbered(docs)
+    texts = rows.select(ROW, F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    drops = small(repeated_lines(texts)).select(ROW, F.col("drop").alias("_drop"))
+    joined = rows.join(drops, ROW, "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda line, number: ~F.array_contains("_drop", number))
     return joined.select(

@@ -72,6 +72,13 @@ def test_short_notices_stay_once(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "another", 3: ""}
 
 
+def test_rows_with_equal_ids_keep_their_own_lines(spark):
+    rows = [(1, f"{LONG}\n{LONG}"), (1, "only here: the second line of\nthis text is found nowhere else"),
+            (2, "a whole row that is there twice"), (2, "a whole row that is there twice")]
+    found = lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in found) == sorted([LONG, rows[1][1], rows[2][1], ""])
+
+
 def test_copies_share_a_component(docs):
     found = {row["doc_id"]: row["component_id"] for row in simhash.near_duplicates(docs).collect()}
     assert found == {1: 1, 5: 1, 2: 2, 3: 3, 4: 3, 6: 6}
