@@ -4,7 +4,8 @@ An item may differ from the passage in a document by one edit per
 ``CHARS_PER_EDIT`` characters. Cut into one piece more than it may have edits,
 at least one piece occurs unchanged wherever the item does. One automaton finds
 all pieces of all items in a text; around each find, Myers' bit-parallel
-algorithm computes the edit distance of the whole item.
+algorithm computes the edit distance of the whole item. Items too short for an
+edit are found exactly, as whole words where the script has spaces.
 
 Texts are compared as lower-case words joined by single spaces, so case,
 punctuation and white space don't count.
@@ -25,17 +26,33 @@ from pyspark.sql import functions as F
 from quakelens.llm.work import mapped, slices, table
 
 CHARS_PER_EDIT = 16
-#: Items of fewer words are common phrases; they count only as a whole document.
+#: Items of fewer words and fewer characters are common phrases; they count only as a whole document.
 LEAST_WORDS = 5
+LEAST_CHARS = 10
 #: Characters of items that are searched in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 WORD = re.compile(r"\w+")
+#: Characters of scripts that write words without spaces: Thai to Tibetan, Burmese, Khmer, kana and Chinese.
+#: One says as much as two letters or more.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff"
+                      "\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def plain(text: str | None) -> str:
     return " ".join(WORD.findall(text.lower())) if text else ""
 
 
+def common_phrase(item: str) -> bool:
+    """Whether an item is too short to tell a document that holds it from others."""
+    return item.count(" ") + 1 < LEAST_WORDS and len(item) + len(UNSPACED.findall(item)) < LEAST_CHARS
+
+
+def whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether a part of a plain text neither begins nor ends within a word that spaces set apart."""
+    return all(at in (0, len(text)) or " " in text[at - 1:at + 1] or UNSPACED.search(text, at - 1, at + 1)
+               for at in (start, stop))
+
+
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     """``edits + 1`` pieces of nearly equal length, with their places in the item."""
     cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
@@ -76,7 +93,7 @@ class ItemSearch:
             self.whole[item].append(item_id)
         starts: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item, ids in self.whole.items():
-            if item.count(" ") + 1 >= LEAST_WORDS:
+            if not common_phrase(item):
                 edits = len(item) // CHARS_PER_EDIT
                 for place, piece in pieces(item, edits):
                     starts[piece].append((len(self.items), place + len(piece)))
@@ -89,12 +106,17 @@ class ItemSearch:
     def find(self, text: str) -> list[tuple[int, int]]:
         """``item, distance`` of every item that occurs in a text."""
         text = plain(text)
-        short = self.whole.get(text, ()) if text.count(" ") + 1 < LEAST_WORDS else ()
+        short = self.whole.get(text, ()) if common_phrase(text) else ()
         found = [(item_id, 0) for item_id in short]
+        exact: set[int] = set()
         windows: dict[int, list[list[int]]] = defaultdict(list)
         for end, places in self.finder.iter(text) if self.items else ():
             for number, offset in places:
                 item, edits, _ = self.items[number]
+                if not edits:
+                    if number not in exact and whole_words(text, end + 1 - len(item), end + 1):
+                        exact.add(number)
+                    continue
                 start = max(end + 1 - offset - edits, 0)
                 stop = start + len(item) + 2 * edits
                 spans = windows[number]
@@ -102,6 +124,7 @@ class ItemSearch:
                     spans[-1] = [min(start, spans[-1][0]), max(stop, spans[-1][1])]
                 else:
                     spans.append([start, stop])
+        found += [(item_id, 0) for number in exact for item_id in self.items[number][2]]
         for number, spans in windows.items():
             item, edits, ids = self.items[number]
             least = min(least_distance(item, text[a:b]) for a, b in spans)

@@ -73,6 +73,16 @@ def test_items_are_found_with_edits_and_not_beyond():
     assert search.find("yes it is") == [(2, 0)] and search.find("yes it is so") == []
 
 
+def test_items_of_few_words_are_found_inside_texts():
+    # Made-up questions; the third and fourth are single words to a rule that splits at spaces.
+    search = contamination.ItemSearch([(1, "who wrote the iliad"), (2, "capital of oman"), (3, "水在多少度时会结冰"),
+                                       (4, "地球上最长的河流是哪一条并且它流经哪些国家")])
+    assert search.find("Round two. Who wrote the Iliad? Homer.") == [(1, 0)]
+    assert search.find("the capital of Oman, Muscat") == [(2, 0)] and search.find("the capital of Omani banks") == []
+    assert search.find("老师问水在多少度时会结冰呢") == [(3, 0)]
+    assert search.find("请问地球上最长的河流是哪一条并且它流过哪些国家呢") == [(4, 1)]
+
+
 def test_base_counts_equal_plain_counts():
     rng = random.Random(5)
     for _ in range(300):
