@@ -76,23 +76,25 @@ def block_number(counts: list[Column]) -> Column:
     return number
 
 
-def visits(word: Column) -> Column:
+def group_counts(word: Column) -> Column:
+    """How many letters of a word belong to each group."""
+    counts = [F.length(word) - F.length(F.translate(word, group, "")) for group in LETTER_GROUPS]
+    return F.array(*counts, F.length(word) - sum(counts[1:], counts[0]))
+
+
+def visits(groups: Column) -> Column:
     """The block of a word, and those where words with one letter more or another letter are.
 
     Of two neighbouring blocks of one length, the words of one visit the other.
     """
-    counts = [F.length(word) - F.length(F.translate(word, group, "")) for group in LETTER_GROUPS]
-    counts.append(F.length(word) - sum(counts[1:], counts[0]))
-    groups = range(len(counts))
+    places = range(len(LETTER_GROUPS) + 1)
 
-    def changed(**by: int) -> Column:
-        return block_number([count + by.get(f"g{i}", 0) for i, count in enumerate(counts)])
+    def visit(guest: int, **by: int) -> Column:
+        number = block_number([groups[i] + by.get(f"g{i}", 0) for i in places])
+        return F.struct(F.lit(guest).alias("guest"), number.alias("number"))
 
-    def visit(guest: int, block: Column) -> Column:
-        return F.struct(F.lit(guest).alias("guest"), block.alias("number"))
-
-    return F.array(visit(0, changed()), visit(1, changed()), *[visit(2, changed(**{f"g{i}": 1})) for i in groups],
-                   *[visit(2, changed(**{f"g{i}": -1, f"g{j}": 1})) for i, j in combinations(groups, 2)])
+    return F.array(visit(0), visit(1), *[visit(2, **{f"g{i}": 1}) for i in places],
+                   *[visit(2, **{f"g{i}": -1, f"g{j}": 1}) for i, j in combinations(places, 2)])
 
 
 def letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,12 +103,16 @@ def letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return text.view(np.uint32).reshape(len(words), -1), np.char.str_len(text)
 
 
+#: Column of each letter's count: a to z, then the letters from U+00C0 on; column 0 is for what fills up a word.
+COLUMN = np.zeros(256, np.int64)
+COLUMN[[*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]] = range(1, 91)
+
+
 def letter_counts(points: np.ndarray) -> np.ndarray:
-    """How often each word has each Latin letter; one column for a code point below 256."""
-    rows = np.repeat(np.arange(len(points)) * 256, points.shape[1])
-    counts = np.bincount(rows + points.ravel(), minlength=len(points) * 256).reshape(-1, 256)
-    counts[:, 0] = 0
-    return counts.astype(np.float32)
+    """How often each word has each Latin letter."""
+    width = int(COLUMN.max()) + 1
+    cells = COLUMN[points] + np.arange(0, len(points) * width, width)[:, None]
+    return np.bincount(cells.ravel(), minlength=len(points) * width).reshape(-1, width)[:, 1:].astype(np.float32)
 
 
 def one_edit(one: np.ndarray, one_size: np.ndarray, two: np.ndarray, two_size: np.ndarray) -> np.ndarray:
@@ -128,8 +134,10 @@ def one_edit(one: np.ndarray, one_size: np.ndarray, two: np.ndarray, two_size: n
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """``word, n, near, near_n``: each pair of ``words`` that differ by one letter, once in either order."""
-    blocks = words.select("word", "n", F.inline(visits(F.col("word"))))
-    crowded = staged(blocks.where("guest = 0").groupBy("number").count().where(F.col("count") > BLOCK_WORDS), "crowded")
+    words = staged(words.select("word", "n", group_counts(F.col("word")).alias("groups")), "grouped")
+    blocks = words.select("word", "n", F.inline(visits(F.col("groups"))))
+    sizes = words.groupBy(block_number([F.col("groups")[i] for i in range(len(LETTER_GROUPS) + 1)]).alias("number")).count()
+    crowded = staged(sizes.where(F.col("count") > BLOCK_WORDS), "crowded")
     parts = small(crowded.select("number", F.ceil(F.col("count") / BLOCK_WORDS).cast("int").alias("parts")))
     cut = blocks.join(parts, "number", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     # A word is in one part of its block; guests visit all parts.
@@ -144,20 +152,23 @@ def near_pairs(words: DataFrame) -> DataFrame:
         points, sizes = letters(names)
         counts = letter_counts(points)
         used = counts.any(0)
-        return np.array(names, object), own["n"].to_numpy(), points, sizes, used, counts[:, used].T.copy(), (counts ** 2).sum(1)
+        # |a - b|^2 = |a|^2 + |b|^2 - 2ab: with two more columns, one product gives half of 2 - |a - b|^2.
+        # Letters that the block lacks add nothing to ab.
+        norms = (counts ** 2).sum(1)[:, None]
+        factor = np.hstack((counts[:, used], 1 - norms / 2, np.ones_like(norms))).T.copy()
+        return np.array(names, object), own["n"].to_numpy(), points, sizes, used, factor
 
     def meet(block, guests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        names, n, points, sizes, used, counts, norms = block
+        names, n, points, sizes, used, factor = block
         step = max(1, CELLS // len(names))
         for start in range(0, guests.num_rows, step):
             part = guests.slice(start, step)
             words = part.column("word").to_pylist()
             guest_points, guest_sizes = letters(words)
             guest_counts = letter_counts(guest_points)
-            # |a - b|^2 = |a|^2 + |b|^2 - 2ab; letters that the block lacks add nothing to the product.
-            product = guest_counts[:, used] @ counts
-            close = 2 * product >= norms + ((guest_counts ** 2).sum(1) - 2)[:, None]
-            one, two = np.nonzero(close)
+            norms = (guest_counts ** 2).sum(1)[:, None]
+            halves = np.hstack((guest_counts[:, used], np.ones_like(norms), -norms / 2)) @ factor
+            one, two = np.divmod(np.flatnonzero(halves >= 0), len(names))
             held = max(1, CELLS // (points.shape[1] + guest_points.shape[1]))
             near = np.concatenate([np.empty(0, bool)] + [one_edit(
                 guest_points[one[i:i + held]], guest_sizes[one[i:i + held]], points[two[i:i + held]], sizes[two[i:i + held]])
