@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from quakelens.functions.tiers import depth_tier, mag_tier, seismic_energy
 from quakelens.functions.times import TIME_GRAINS, time_grain
 from quakelens.operators import deliveries as dl
-from quakelens.operators import enrich, history, lookup, metrics, nearest, polls, quality, upsert
+from quakelens.operators import enrich, exposure, gaps, history, lookup, metrics, nearest, polls, quality, sequences, upsert
 from quakelens.operators.schema import schema_sync as align
 from quakelens.plans import catalogue
 from quakelens.plans.gazetteer import build_gazetteer, build_release, publish_if_valid
@@ -268,6 +268,18 @@ def enriched_refresh_incremental(spark: SparkSession, source_dir: str,
     return merged.drop("otime_date")
 
 
+def population_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Populated places and their inhabitants within 100 km of every current event."""
+    (places,) = _tables(spark, source_dir, "places")
+    return exposure.population_exposure(catalogue_rebuild(spark, source_dir), places)
+
+
+def aftershock_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current events told apart as mainshocks, foreshocks and aftershocks."""
+    found = sequences.aftershock_sequences(catalogue_rebuild(spark, source_dir))
+    return _store(spark, source_dir).publish(found, "sequences")
+
+
 # --------------------------------------------------------------------------
 # Derived attributes, ordering and time grains over the mart
 # --------------------------------------------------------------------------
@@ -561,6 +573,12 @@ def poll_outcomes_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return polls.poll_outcomes_by_day(log)
 
 
+def poll_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spans of revision time that no successful request of the older poller asked for."""
+    (requests,) = _tables(spark, source_dir, "poll_requests")
+    return gaps.poll_gaps(requests)
+
+
 # --------------------------------------------------------------------------
 # Gazetteer and quality checks
 # --------------------------------------------------------------------------

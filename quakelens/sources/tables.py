@@ -31,6 +31,8 @@ TABLE_COLUMNS: dict[str, list[str]] = {
                   "currencyname", "phone", "postalcode", "postalcoderegex", "languages",
                   "geonameid", "neighbors", "equivfipscode"],
     "dump_lines": ["line_id", "file", "line_no", "line"],
+    "poll_requests": ["request_id", "run_id", "endpoint", "sent_at", "predicate",
+                      "http_status", "events"],
 }
 
 
