@@ -83,11 +83,16 @@ def enriched_events(events: DataFrame, places: DataFrame, countries: DataFrame)
     ``events`` is the stored event table (``event_id, otime, updated, lat, lon,
     agency, region, mag_type, etldate, depth, mag``).
     """
+    return located_events(events, places, countries).select(*STAGED_COLUMNS)
+
+
+def located_events(events: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
+    """The rows of :func:`enriched_events` with the ``geonameid`` of the nearest place."""
     base = events.select("event_id", "otime", "updated", "lat", "lon", "agency", "region",
                          "mag_type", "etldate", "depth", "mag")
     with_point = nearest_for_events(base, places)
     no_point = _events_without_point(base, places)
-    for c, t in [("place_name", "string"), ("place_country", "string"),
+    for c, t in [("geonameid", "bigint"), ("place_name", "string"), ("place_country", "string"),
                  ("place_alternatenames", "string"), ("metres", "double")]:
         no_point = no_point.withColumn(c, F.lit(None).cast(t))
     rows = with_point.select(*no_point.columns).unionByName(no_point)
@@ -105,6 +110,7 @@ def enriched_events(events: DataFrame, places: DataFrame, countries: DataFrame)
         (F.col("metres") / 1000).alias("distance_km"),
         numeric15(F.col("depth")).alias("depth"),
         numeric15(F.col("mag")).alias("mag"),
+        "geonameid",
     )
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from quakelens.functions.tiers import depth_tier, mag_tier, seismic_energy
@@ -26,7 +27,7 @@ from quakelens.operators.schema import schema_sync as align
 from quakelens.plans import catalogue
 from quakelens.plans.gazetteer import build_gazetteer, build_release, publish_if_valid
 from quakelens.plans.ranking import global_row_number
-from quakelens.plans.refresh import incremental_merge
+from quakelens.plans.refresh import change_model, differing_rows, incremental_merge
 from quakelens.session import dataset_tag, use_utc
 from quakelens.sources import dumps, feed
 from quakelens.sources.store import TableStore
@@ -251,9 +252,8 @@ def enriched_refresh_incremental(spark: SparkSession, source_dir: str,
                                  lookback: str = "INTERVAL 1 HOUR") -> DataFrame:
     """Re-enrich events updated within the lookback and merge them into the staged table.
 
-    The staged table is stored by origin date; only the date folders that hold
-    a changed event are rewritten (dynamic partition overwrite), from a staged
-    copy of their new content, so a table is never overwritten while read.
+    The staged table is stored by origin date; only the dates that hold a changed
+    event are written again, in a new version that takes over all others.
     """
     now = _now(spark, now)
     places, countries = _tables(spark, source_dir, "places", "countries")
@@ -268,6 +268,78 @@ def enriched_refresh_incremental(spark: SparkSession, source_dir: str,
     return merged.drop("otime_date")
 
 
+#: Columns that the staging model gains when it carries how an event was confirmed; numbers become doubles.
+CONFIRMED_MODEL = (
+    "event_id string, otime timestamp, updated_date timestamp, lat double, lon double, agency string, region string, "
+    "mag_type string, etl_date timestamp_ntz, country_name string, nearest_place string, distance_km double, "
+    "depth double, mag double, status string, felt boolean, otime_date date")
+
+
+def model_change_merge(spark: SparkSession, source_dir: str, now: str | None = None,
+                       lookback: str = "INTERVAL 1 HOUR") -> DataFrame:
+    """An incremental staging run after the model changed: the stored table first takes on the new columns.
+
+    Rows that the run doesn't touch get nulls in the added columns. A stored
+    value that doesn't fit its new type fails the run and leaves the old table.
+    """
+    now = _now(spark, now)
+    events, places, countries = _tables(spark, source_dir, "quake_events", "places", "countries")
+    store = _store(spark, source_dir)
+    staged = enrich.enriched_events(events, places, countries).withColumn("otime_date", F.to_date("otime"))
+    store.publish(staged, "staged_confirmed", partition_by=["otime_date"], sort_within=["region", "mag"])
+    target = change_model(store, "staged_confirmed", T._parse_datatype_string(CONFIRMED_MODEL))
+    recent = catalogue_rebuild(spark, source_dir, now).where(
+        F.col("updated") >= upsert.ntz_literal(now) - F.expr(lookback))
+    changes = enrich.enriched_events(recent, places, countries).join(recent.select("event_id", "status", "felt"), "event_id")
+    changes = changes.withColumns({c: F.col(c).cast("double") for c in ("depth", "mag")})
+    return incremental_merge(spark, store, "staged_confirmed", target, changes).drop("otime_date")
+
+
+def staging_gap_repair(spark: SparkSession, source_dir: str, now: str | None = None) -> DataFrame:
+    """Repair staged events that incremental runs missed since their revisions came late; returns what was wrong.
+
+    The repaired copy of the staged table is ``staged_repaired`` and its mart
+    ``mart_repaired``. Rows that differ in their load time alone stay.
+    """
+    now = _now(spark, now)
+    store = _store(spark, source_dir)
+    stored = enriched_refresh_incremental(spark, source_dir, now).withColumn("otime_date", F.to_date("otime"))
+    stored = store.publish(stored, "staged_repaired", partition_by=["otime_date"], sort_within=["region", "mag"])
+    return repair_staged(spark, store, "staged_repaired", "mart_repaired", stored, mart_refresh(spark, source_dir, now))
+
+
+def repair_staged(spark: SparkSession, store: TableStore, name: str, mart: str, stored: DataFrame,
+                  true: DataFrame) -> DataFrame:
+    """Replace the rows of table ``name`` that differ from ``true``, publish ``mart`` from it and return the differences."""
+    compared = ["otime", "updated_date", "lat", "lon", "agency", "region", "mag_type", "depth", "mag"]
+    found = store.publish(differing_rows(stored, true, "event_id", compared, "updated_date"), f"{name}_differences")
+    repaired = incremental_merge(spark, store, name, stored, true.join(found, "event_id", "left_semi"))
+    store.publish(repaired.drop("otime_date"), mart)
+    return found.withColumnsRenamed({"stored": "stored_updated", "true": "true_updated"})
+
+
+def gazetteer_switch(spark: SparkSession, source_dir: str, now: str | None = None) -> DataFrame:
+    """Enrich all current events from a new gazetteer release; returns events whose place or country changes.
+
+    The release's lookup tables are published first and the mart is enriched
+    from them. The table ``mart_switched`` takes the new mart only when it is
+    complete, so a run that stops leaves the one before.
+    """
+    now = _now(spark, now)
+    places, countries, lines = _tables(spark, source_dir, "places", "countries", "dump_lines")
+    store = _store(spark, source_dir)
+    build_release(store, lines)
+    events = catalogue_rebuild(spark, source_dir, now)
+    new = store.publish(enrich.located_events(events, store.read("release_places"), store.read("release_countries")), "mart_switched")
+    old = enrich.located_events(events, places, countries)
+    columns = ["geonameid", "nearest_place", "country_name", "distance_km"]
+    sides = [rows.select("event_id", *[F.col(c).alias(f"{side}_{c}") for c in columns]) for side, rows in (("old", old), ("new", new))]
+    both = events.where("lat is not null and lon is not null").select("event_id").join(sides[0], "event_id", "left").join(
+        sides[1], "event_id", "left")
+    return both.where("not (old_geonameid <=> new_geonameid and old_country_name <=> new_country_name)").select(
+        "event_id", *[f"{side}_{c}" for c in columns for side in ("old", "new")])
+
+
 def population_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Populated places and their inhabitants within 100 km of every current event."""
     (places,) = _tables(spark, source_dir, "places")
@@ -660,8 +732,6 @@ def schema_sync(spark: SparkSession, source_dir: str, model: str = REVISED_EVENT
     The aligned table is published; the model's own values for added columns
     are filled by the next merge of changed rows.
     """
-    from pyspark.sql import types as T
-
     (events,) = _tables(spark, source_dir, "quake_events")
     target = T._parse_datatype_string(model) if isinstance(model, str) else model
     return _store(spark, source_dir).publish(align(events, target), "events_aligned")

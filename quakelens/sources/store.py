@@ -6,6 +6,10 @@ current one; the version becomes current only once its data is fully written
 and its log entry committed, so a reader sees either the old or the new table,
 never a half-written one. Old versions are left in place for readers that
 still hold them.
+
+A table with one folder per partition value can also be changed in part: the new
+version then holds new folders for the changed values only and names the old
+version's folders for all others.
 """
 
 from __future__ import annotations
@@ -48,12 +52,17 @@ class TableStore:
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
         return version, f"{self.root}/{name}/v={version}"
 
-    def commit(self, name: str, version: str, path: str, schema: str | None = None) -> None:
-        """Log a finished version; ``schema`` (JSON) lets a table without rows be read back."""
+    def commit(self, name: str, version: str, path: str, schema: str | None = None,
+               parts: list[str] | None = None) -> None:
+        """Log a finished version; ``schema`` (JSON) lets a table without rows be read back.
+
+        ``parts`` names the partition folders of a version that shares some with earlier ones.
+        """
         # One literal row built on the JVM side; no Python rows to serialise.
         entry = self.spark.range(1, numPartitions=1).select(
             F.lit(version).alias("version"), F.lit(path).alias("path"),
-            F.lit(schema).cast("string").alias("schema"))
+            F.lit(schema).cast("string").alias("schema"),
+            (F.lit(None) if parts is None else F.array(*map(F.lit, parts))).cast("array<string>").alias("parts"))
         entry.write.mode("append").parquet(self._log_path(name))
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
@@ -78,22 +87,50 @@ class TableStore:
         self.commit(name, version, path, df.schema.json())
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def replace_parts(self, name: str, rows: DataFrame, partition_by: str, values: list[str | None],
+                      sort_within: list[str] | None = None) -> DataFrame:
+        """A new version in which ``rows`` are all that the partitions ``values`` hold; the others stay.
+
+        ``values`` are partition values as text. The table must have been
+        published with ``partition_by``.
+        """
+        current = self._current(name)
+        version, path = self.new_version_path(name)
+        schema = StructType.fromJson(json.loads(current["schema"]))
+        rows = rows.select(*schema.names)
+        rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(sort_within or [])).write.partitionBy(
+            partition_by).parquet(path)
+        replaced = {"__HIVE_DEFAULT_PARTITION__" if value is None else value for value in values}
+        kept = [part for part in self._parts(current, schema) if part.rsplit("=", 1)[1] not in replaced]
+        parts = kept + self._folders(self.spark.read.schema(schema).parquet(path))
+        self.commit(name, version, path, current["schema"], parts)
+        return self.read(name)
+
+    @staticmethod
+    def _folders(df: DataFrame) -> list[str]:
+        return sorted({file.rsplit("/", 1)[0] for file in df.inputFiles()})
+
+    def _parts(self, row: Row, schema: StructType) -> list[str]:
+        if row["parts"] is not None:
+            return list(row["parts"])
+        return self._folders(self.spark.read.schema(schema).parquet(row["path"]))
+
     def _current(self, name: str) -> Row | None:
-        log = self.spark.read.schema("version string, path string, schema string")
+        log = self.spark.read.schema("version string, path string, schema string, parts array<string>")
         try:
             return log.parquet(self._log_path(name)).orderBy(F.desc("version")).first()
         except AnalysisException:  # no version published yet
             return None
 
-    def current_path(self, name: str) -> str | None:
-        row = self._current(name)
-        return row["path"] if row else None
-
     def read(self, name: str) -> DataFrame | None:
         row = self._current(name)
         if row is None:
             return None
         reader = self.spark.read
-        if row["schema"]:
-            reader = reader.schema(StructType.fromJson(json.loads(row["schema"])))
-        return reader.parquet(row["path"])
+        if not row["schema"]:
+            return reader.parquet(row["path"])
+        schema = StructType.fromJson(json.loads(row["schema"]))
+        if not row["parts"]:
+            return reader.schema(schema).parquet(row["path"])
+        # The versions that the folders belong to look like one more partition column.
+        return reader.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*row["parts"]).select(*schema.names)
