@@ -10,17 +10,21 @@ that fails anywhere is rejected whole, so none of its events apply. A body
 without ``seiscomp.events``, or with an empty array, is valid and gives no
 events.
 
-Everything runs as native expressions on the executors: validation on the
-``VARIANT`` form of the body, extraction with ``from_json`` against the fixed
-schema, and ``posexplode`` for array order. :func:`decode_responses` does the
-costly part, checking and parsing each body, once; its result holds the
-events as a typed array, so it can be written once and read by every later
-step (rejects, explode, upsert) without parsing the text again.
+Spark's own JSON functions turn numbers into text where text is asked for, refuse
+repeated keys, or stop at a depth or size, so bodies are parsed in Arrow batches by
+Python's JSON parser. :func:`decode_responses` does this once; its result holds the
+events as a typed array, so it can be written once and read by every later step
+(rejects, explode, upsert) without parsing the text again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import math
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,117 +37,58 @@ EVENT_FIELDS: list[tuple[str, T.DataType]] = [
     ("felt", T.BooleanType()), ("region", T.StringType()),
 ]
 EVENT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in EVENT_FIELDS])
-RESPONSE_SCHEMA = T.StructType([
-    T.StructField("seiscomp", T.StructType([
-        T.StructField("events", T.ArrayType(EVENT_SCHEMA)),
-        T.StructField("lastUpdate", T.StringType()),
-    ])),
-])
 EVENT_COLUMNS = [n for n, _ in EVENT_FIELDS]
 
-# Deepest nesting of brackets accepted when checking that a body is one value.
-MAX_JSON_DEPTH = 16
-
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-
-# The merged schema of an events array whose elements are all flat objects:
-# plain key names, each with a scalar type (no nested OBJECT or ARRAY).
-_FLAT_EVENTS = (r"^ARRAY<OBJECT<[A-Za-z_][A-Za-z0-9_]*: [A-Z]+(\(\d+,\d+\))?"
-                r"(, [A-Za-z_][A-Za-z0-9_]*: [A-Z]+(\(\d+,\d+\))?)*>>$")
-
-
-def _wrong_type_pattern(names: list[str], allowed: str) -> str:
-    """Matches a flat merged schema in which one of ``names`` has another type."""
-    return rf"(<|, )({'|'.join(names)}): (?!({allowed})(,|>))"
-
-
-_WRONG_TYPES = [
-    _wrong_type_pattern([n for n, t in EVENT_FIELDS if isinstance(t, T.DoubleType)],
-                        r"TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID"),
-    _wrong_type_pattern([n for n, t in EVENT_FIELDS if isinstance(t, T.BooleanType)],
-                        "BOOLEAN|VOID"),
-    _wrong_type_pattern([n for n, t in EVENT_FIELDS if isinstance(t, T.StringType)],
-                        "STRING|VOID"),
-]
+_DECODED = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("poll_id", T.LongType()),
+                         T.StructField("received_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()),
+                         T.StructField("reason", T.StringType()), T.StructField("events", T.ArrayType(EVENT_SCHEMA))])
 
 
-def _absent_or(t: Column, ok: Column) -> Column:
-    return t.isNull() | (t == "VOID") | ok
+def body_decoder() -> Callable[[str | None], list[dict] | None]:
+    """A function that gives the events of a body, or None when it does not decode wholly.
 
-
-def _single_value(body: Column) -> Column:
-    """True when the text holds exactly one JSON value and nothing after it.
-
-    String literals are blanked, whitespace dropped and innermost bracket
-    pairs folded repeatedly; one value folds to a single token. Token-level
-    validity is checked separately by the JSON parser.
-    """
-    s = F.regexp_replace(body, r'"(?:[^"\\]++|\\.)*+"', "0")
-    s = F.regexp_replace(s, r"[ \t\r\n]+", "")
-    for _ in range(MAX_JSON_DEPTH):
-        s = F.regexp_replace(s, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "0")
-    return s == "0"
-
-
-def _body_reject_reason(body: Column, v: Column) -> Column:
-    """'malformed' when a 200 body does not decode wholly, else null.
-
-    ``v`` is the body parsed with ``try_parse_json``.
-    """
-    top = F.schema_of_variant(v)
-    seis = F.schema_of_variant(F.variant_get(v, "$.seiscomp", "variant"))
-    events_t = F.schema_of_variant(F.variant_get(v, "$.seiscomp.events", "variant"))
-    last_t = F.schema_of_variant(F.variant_get(v, "$.seiscomp.lastUpdate", "variant"))
-    events = F.try_variant_get(v, "$.seiscomp.events", "array<variant>")
-
-    def bad_event(e: Column) -> Column:
-        checks = [F.schema_of_variant(e).startswith("OBJECT")]
-        for name, dtype in EVENT_FIELDS:
-            t = F.schema_of_variant(F.variant_get(e, f"$.{name}", "variant"))
-            if isinstance(dtype, T.DoubleType):
-                ok = t.rlike(_NUMBER_TYPES)
-            elif isinstance(dtype, T.BooleanType):
-                ok = t == "BOOLEAN"
-            else:
-                ok = t == "STRING"
-            checks.append(_absent_or(t, ok))
-        good = checks[0]
-        for chk in checks[1:]:
-            good = good & chk
-        return ~good
-
-    # Fast path: the schema of the whole array merges its elements' types,
-    # and a conflict merges to VARIANT. When the merged schema is flat and
-    # every known key has its type, every event is well typed. Anything else
-    # falls back to checking event by event.
-    flat_ok = events_t.rlike(_FLAT_EVENTS)
-    for pattern in _WRONG_TYPES:
-        flat_ok = flat_ok & ~events_t.rlike(pattern)
-    events_ok = (F.when(events_t.isNull() | events_t.isin("VOID", "ARRAY<VOID>") | flat_ok,
-                        F.lit(True))
-                 .otherwise(F.coalesce(~F.exists(events, bad_event), F.lit(True))))
-    well_formed = (
-        v.isNotNull() & top.startswith("OBJECT") & _single_value(body)
-        & _absent_or(seis, seis.startswith("OBJECT"))
-        & _absent_or(events_t, events_t.startswith("ARRAY"))
-        & _absent_or(last_t, last_t == "STRING")
-        & events_ok
-    )
-    return F.when(~well_formed, F.lit("malformed"))
-
-
-def with_reject_reason(responses: DataFrame) -> DataFrame:
-    """Add ``reason``: 'http_status' for a non-200 status, 'malformed' for a bad body.
-
-    Each 200 body is parsed once, in its own projection, and every check reads
-    the parsed value.
+    Of a key that is repeated the last value counts. Numbers beyond the range of
+    a double don't decode, nor do bodies nested deeper than the parser can follow.
     """
-    status_ok = F.col("http_status").isNotNull() & (F.col("http_status") == 200)
-    parsed = responses.withColumn("_parsed", F.when(status_ok, F.try_parse_json("body")))
-    return parsed.withColumn(
-        "reason",
-        F.when(~status_ok, F.lit("http_status"))
-        .otherwise(_body_reject_reason(F.col("body"), F.col("_parsed")))).drop("_parsed")
+    kinds = {T.StringType(): (str,), T.DoubleType(): (int, float), T.BooleanType(): (bool,)}
+    allowed = {name: kinds[kind] for name, kind in EVENT_FIELDS}
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is no JSON value")
+
+    def known(event: dict) -> dict:
+        found = {}
+        for name, kind in allowed.items():
+            value = event.get(name)
+            if value is not None:
+                if type(value) not in kind:
+                    raise TypeError(name)
+                if kind[0] is int:
+                    value = float(value)
+                    if value in (math.inf, -math.inf):
+                        raise OverflowError(name)
+                elif kind[0] is str and not value.isascii():
+                    # Half a surrogate pair stands for no character.
+                    value = value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+                found[name] = value
+        return found
+
+    def decode(body: str | None) -> list[dict] | None:
+        try:
+            answer = json.loads(body, parse_constant=refuse)
+            inner = answer.get("seiscomp") or {}
+            events = inner.get("events") or []
+            fits = (isinstance(answer.get("seiscomp"), dict | None) and isinstance(inner.get("events"), list | None)
+                    and isinstance(inner.get("lastUpdate"), str | None))
+            return [known(event) for event in events] if fits else None
+        except (ValueError, TypeError, AttributeError, OverflowError, RecursionError):
+            return None
+
+    return decode
+
+
+#: Bodies whose parsed form is held at a time.
+BODIES_AT_ONCE = 64
 
 
 def _spread(responses: DataFrame) -> DataFrame:
@@ -167,10 +112,25 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     where ``reason`` is null for an accepted response and ``events`` is its
     typed event array (null for a rejected one).
     """
-    checked = with_reject_reason(_spread(responses))
-    events = F.from_json("body", RESPONSE_SCHEMA).getField("seiscomp").getField("events")
-    return checked.select("response_id", "poll_id", "received_at", "http_status", "reason",
-                          F.when(F.col("reason").isNull(), events).alias("events"))
+    decode = body_decoder()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, BODIES_AT_ONCE):
+                part = batch.slice(i, BODIES_AT_ONCE)
+                statuses = part.column("http_status").to_pylist()
+                events = [decode(body) if status == 200 else None
+                          for status, body in zip(statuses, part.column("body").to_pylist())]
+                reasons = ["http_status" if status != 200 else "malformed" if found is None else None
+                           for status, found in zip(statuses, events)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(c) for c in kept] + [pa.array(reasons, pa.string()), pa.array(events, event_type)],
+                    [*kept, "reason", "events"])
+
+    kept = ["response_id", "poll_id", "received_at", "http_status"]
+    event_type = pa.list_(pa.struct([(name, {"string": pa.string(), "double": pa.float64(), "boolean": pa.bool_()}[
+        kind.simpleString()]) for name, kind in EVENT_FIELDS]))
+    return _spread(responses.select(*kept, "body")).mapInArrow(run, _DECODED)
 
 
 def response_rejects(decoded: DataFrame) -> DataFrame:

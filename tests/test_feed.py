@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
-from quakelens.sources.feed import EVENT_FIELDS, decode_responses, feed_events, response_rejects
+from pyspark.sql import functions as F
+
+from quakelens.sources.feed import EVENT_FIELDS, body_decoder, decode_responses, feed_events, response_rejects
 
 NUMERIC = {"mag", "lat", "lon", "depth"}
 
@@ -30,6 +32,15 @@ BODIES = [
     json.dumps({"seiscomp": {"events": [dict(GOOD_EVENT, lat=None, felt=False)]}}),
     json.dumps({"seiscomp": {"events": [1, 2]}}),
     json.dumps([GOOD_EVENT]),
+    # Unknown keys may hold anything, also deeply nested or twice the same key.
+    json.dumps({"seiscomp": {"events": [dict(GOOD_EVENT, trace="@")]}}).replace('"@"', "[" * 40 + "]" * 40),
+    json.dumps({"seiscomp": {"events": [GOOD_EVENT]}, "x": "@"}).replace('"x"', '"x": 1, "x"'),
+    json.dumps({"seiscomp": {"events": [GOOD_EVENT]}}) + "{}",
+    json.dumps({"seiscomp": {"events": [GOOD_EVENT], "lastUpdate": None}}),
+    json.dumps({"seiscomp": {"events": [dict(GOOD_EVENT, felt=1)]}}),
+    json.dumps({"seiscomp": {"events": [None]}}),
+    json.dumps({"seiscomp": []}),
+    "null",
 ]
 
 
@@ -87,3 +98,20 @@ def test_feed_decoding_matches_python_json(spark):
     got_rows = sorted(((r["response_id"], r["pos"], r["eventID"], r["mag"], r["felt"], r["region"],
                         r["lat"]) for r in feed_events(df).collect()), key=repr)
     assert got_rows == want_rows
+
+
+def test_no_infinite_numbers_and_no_half_characters(spark):
+    decode = body_decoder()
+    body = '{"seiscomp": {"events": [{"mag": %s, "region": "a\\ud83d"}]}}'
+    assert decode(body % "1") == [{"mag": 1.0, "region": "a\ufffd"}]
+    assert [decode(body % value) for value in ("NaN", "1e999", "Infinity", "1" * 400, "true")] == [None] * 5
+
+
+def test_a_very_long_body_is_decoded(spark):
+    # A made-up body of 40 MB.
+    text = json.dumps({"seiscomp": {"events": [GOOD_EVENT, {"region": "@"}]}})
+    rows = spark.createDataFrame([(1, 1, 200)], "response_id long, poll_id long, http_status int").withColumns({
+        "received_at": F.lit("2026-01-05").cast("timestamp"),
+        "body": F.concat(F.lit(text.split("@")[0]), F.repeat(F.lit("x"), 40_000_000), F.lit(text.split("@")[1]))})
+    found = feed_events(rows).select("pos", F.length("region")).collect()
+    assert [tuple(r) for r in found] == [(0, len(GOOD_EVENT["region"])), (1, 40_000_000)]
