@@ -11,16 +11,23 @@ occurrence, in a group of edited copies thus most likely the original. Links
 grow into groups, and of each group the line that comes first in the corpus
 stays.
 
-Everything runs as DataFrame expressions, joins and aggregations.
+Shingles are hashed and compared on NumPy arrays inside the tasks; everything else
+is DataFrame joins and aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelens.llm.components import connected_components
-from quakelens.llm.work import ROW, numbered, small, staged, table
+from quakelens.llm.shingles import band_keys, jaccard, portions, set_sizes, shingle_sets
+from quakelens.llm.work import ROW, mapped, numbered, slices, staged, table
 
 #: Shorter lines are blank lines, signs and stock phrases that a text may need where they stand.
 LEAST_CHARS = 18
@@ -30,54 +37,62 @@ SAMPLE = 32
 #: Lines of similarity s share a band with a probability of about 1 - (1 - s ** BAND_HASHES) ** BANDS.
 BANDS = 10
 BAND_HASHES = 5
-#: The window of five characters at every character.
-SHINGLE = r"(?s)(?=(.{5}))."
-
-
-def shingles(line: Column) -> Column:
-    """The hashes of a line's distinct character shingles, smallest first."""
-    return F.sort_array(F.array_distinct(F.transform(
-        F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))))
+#: Pairs whose lines are compared at a time.
+PAIRS_AT_ONCE = 4096
 
 
-def bands(smallest: Column) -> Column:
-    """Keys that similar lines probably share, from the smallest hashes of each.
+def signed_lines(docs: DataFrame) -> DataFrame:
+    """``ROW, doc_id, line_no, hash, n, bands`` of all lines long enough to be told apart.
 
-    Every key takes the first hashes in another order: that of their bits from
-    a further place on, which are as random as the leading ones.
+    ``hash`` stands for the line in lower case without spaces at its ends, ``n``
+    is the number of its shingles.
     """
-    def key(shift: int) -> Column:
-        turned = F.sort_array(F.transform(smallest, lambda h: F.shiftleft(h, shift)))
-        return F.xxhash64(F.lit(shift), F.slice(turned, 1, BAND_HASHES))
-    return F.array(*[key(16 + 3 * i) for i in range(BANDS)])
-
-
-def text_lines(docs: DataFrame) -> DataFrame:
-    """``ROW, doc_id, line_no, line, hash`` of all lines long enough to be told apart."""
-    lines = docs.select(ROW, "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    plain = F.lower(F.trim("line"))
-    return lines.select(ROW, "doc_id", "line_no", plain.alias("line")).where(
-        F.char_length("line") >= LEAST_CHARS).withColumn("hash", F.xxhash64("line"))
-
-
-def parities(shingles: Column) -> Column:
-    """Four 64-bit numbers that differ in at most as many bits as two sets differ in hashes."""
-    def flip(part: int) -> Column:
-        return F.aggregate(shingles, F.lit(0).cast("long"), lambda seen, h: F.when(
-            h.bitwiseAND(3) == part, seen.bitwiseXOR(F.call_function(
-                "shiftleft", F.lit(1).cast("long"), F.shiftright(h, 2).bitwiseAND(63).cast("int")))).otherwise(seen))
-    return F.struct(*[flip(part).alias(f"p{part}") for part in range(4)])
-
-
-def similar(left: str, right: str) -> Column:
-    """Whether two sets of hashes, each with its ``parities``, are similar."""
-    one, two = F.col(f"{left}.shingles"), F.col(f"{right}.shingles")
-    total = F.size(one) + F.size(two)
-    # Similar sets differ in few hashes; that is much cheaper to rule out by the parities.
-    apart = sum((F.bit_count(F.col(f"{left}.parities.p{i}").bitwiseXOR(F.col(f"{right}.parities.p{i}")))
-                 for i in range(4)), F.lit(0))
-    shared = F.size(F.array_intersect(one, two))
-    return (apart * (1 + SIMILARITY) <= total * (1 - SIMILARITY) + 1e-6) & (shared >= SIMILARITY * (total - shared))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [(row, number, plain) for row, text in enumerate(batch.column(2).to_pylist()) if text
+                     for number, line in enumerate(text.split("\n")) if len(plain := line.strip(" ").lower()) >= LEAST_CHARS]
+            lines = [line for *_, line in found]
+            for start, end in portions(lines):
+                keys = shingle_sets(lines[start:end])
+                rows = pa.array([row for row, *_ in found[start:end]])
+                bands = band_keys(keys, end - start, SAMPLE, BANDS, BAND_HASHES)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(rows), batch.column(1).take(rows),
+                    pa.array([number for _, number, _ in found[start:end]], pa.int32()),
+                    pa.array(np.array([line_hash(line) for line in lines[start:end]], np.uint64).view(np.int64)),
+                    pa.array(set_sizes(keys, end - start), pa.int32()),
+                    pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel()),
+                ], [ROW, "doc_id", "line_no", "hash", "n", "bands"])
+
+    rows = docs.select(ROW, "doc_id", "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return mapped(rows, run, f"{ROW} long, doc_id {kind}, line_no int, hash long, n int, bands array<long>")
+
+
+def line_hash(line: str) -> int:
+    return xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"))
+
+
+def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``hash, line`` of the lines at the places ``wanted`` (``ROW, line_no, hash``), in lower case and trimmed."""
+    numbers = wanted.groupBy(ROW).agg(F.collect_list(F.struct("line_no", "hash")).alias("places"))
+    found = docs.select(ROW, "text").join(numbers, ROW).select(F.split("text", "\n").alias("lines"), "places")
+    return found.select(F.inline(F.transform("places", lambda place: F.struct(
+        place["hash"].alias("hash"), F.get("lines", place["line_no"]).alias("line")))))
+
+
+def similar_pairs(pairs: DataFrame) -> DataFrame:
+    """``a, b`` of the ``pairs`` whose lines ``one`` and ``two`` are similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                part = batch.slice(begin, PAIRS_AT_ONCE)
+                ones, twos = ([line.strip(" ").lower() for line in part.column(c).to_pylist()] for c in ("one", "two"))
+                near = [jaccard(ones[start:end], twos[start:end]) >= SIMILARITY - 1e-9
+                        for start, end in portions([one + two for one, two in zip(ones, twos)])]
+                yield part.select(["a", "b"]).filter(pa.array(np.concatenate([np.empty(0, bool), *near])))
+
+    return mapped(pairs.select("a", "b", "one", "two"), run, "a long, b long")
 
 
 def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -88,61 +103,57 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return staged(grown.union(joined.join(groups, "node", "left_anti")), "groups")
 
 
-def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
+def line_groups(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """``node, component`` of the hashes of all lines that are similar to a different line.
 
-    ``signed`` has the ``bands`` of each of ``lines``. What is small in most
-    corpora is written on its own, so that Spark knows its size and can choose
-    to broadcast it.
+    ``signed`` are the :func:`signed_lines` of ``docs``.
     """
-    keyed = signed.select(ROW, "hash", F.explode("bands").alias("band"))
-    # Bands that only copies of one line share need no comparison.
-    shared = staged(keyed.groupBy("band").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-                    .where("low < high").select("band"), "shared")
-    found = staged(keyed.join(small(shared), "band"), "found")
-    compared = staged(found.select("hash").distinct(), "compared")
-    sets = staged(lines.select("hash", "line").join(small(compared), "hash", "left_semi").dropDuplicates(["hash"])
-                  # Half as wide as the hashes that lines are sampled by.
-                  .select("hash", F.transform(shingles(F.col("line")), lambda h: F.hash(h)).alias("shingles"))
-                  .select("hash", F.struct("shingles", parities(F.col("shingles")).alias("parities")).alias("set")),
-                  "sets")
-    centre = found.groupBy("band").agg(F.min_by("hash", F.xxhash64(ROW, "hash")).alias("centre"))
-    members = staged(found.select("band", "hash").distinct().join(centre, "band"), "members")
-    pairs = members.where("hash <> centre").select("hash", "centre").distinct()
-    links = (pairs.join(sets.withColumnRenamed("set", "one"), "hash")
-             .join(sets.select(F.col("hash").alias("centre"), F.col("set").alias("two")), "centre")
-             .where(similar("one", "two")).select(F.col("hash").alias("a"), F.col("centre").alias("b")))
-    groups = staged(connected_components(links), "groups")
+    # Copies of a line have the same bands: one place speaks for all.
+    different = staged(signed.groupBy("hash").agg(F.min(F.struct(ROW, "line_no")).alias("place"), F.first("n").alias("n"),
+                                                  F.first("bands").alias("bands")), "different")
+    keyed = different.select("hash", "n", F.explode("bands").alias("band"))
+    # The centre of a band is that of a random line; bands of one line need no comparison.
+    centre = keyed.groupBy("band").agg(F.min_by(F.struct("hash", "n"), F.xxhash64("hash")).alias("centre"),
+                                       F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
+    members = staged(keyed.join(centre.select("band", "centre"), "band").where("hash <> centre.hash"), "members")
+    # Sets of very different sizes can't be similar.
+    alike = F.least("n", "m") >= SIMILARITY * F.greatest("n", "m") - 1e-9
+    compared = members.select("hash").union(members.select("centre.hash")).distinct()
+    places = different.join(compared, "hash", "left_semi").select("hash", "place.*")
+    texts = staged(line_texts(docs, places), "texts")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        one, two = texts.select(F.col("hash").alias("a"), F.col("line").alias("one")), texts.select(
+            F.col("hash").alias("b"), F.col("line").alias("two"))
+        return similar_pairs(pairs.join(one, "a").join(two, "b"))
+
+    pairs = members.select(F.col("hash").alias("a"), F.col("centre.hash").alias("b"), "n", F.col("centre.n").alias("m"))
+    groups = staged(connected_components(links(pairs.where(alike).select("a", "b").distinct())), "groups")
     # Members of one band in different groups may still be similar to each other, except to the
     # centre, which all were compared with. One link between two groups says as much as many.
-    grouped = staged(members.where("hash <> centre").join(groups.withColumnRenamed("node", "hash"), "hash", "left").select(
-        "band", "hash", F.coalesce("component", "hash").alias("group")), "grouped")
-    split = staged(grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
-        "low < high").select("band"), "split")
-    apart = grouped.join(split, "band", "left_semi").join(sets, "hash")
-    one = apart.select("band", F.col("group").alias("a"), F.col("set").alias("one"))
-    two = apart.select("band", F.col("group").alias("b"), F.col("set").alias("two"))
-    near = (one["band"] == two["band"]) & (F.col("a") < F.col("b")) & similar("one", "two")
-    return merged(groups, one.join(two, near).select("a", "b").distinct())
+    grouped = staged(members.join(groups.withColumnRenamed("node", "hash"), "hash", "left").select(
+        "band", "hash", "n", F.coalesce("component", "hash").alias("group")), "grouped")
+    split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+    apart = staged(grouped.join(split, "band", "left_semi"), "apart")
+    one = apart.select("band", F.col("hash").alias("a"), "n", F.col("group").alias("of_a"))
+    two = apart.select("band", F.col("hash").alias("b"), F.col("n").alias("m"), F.col("group").alias("of_b"))
+    more = one.join(two, "band").where((F.col("of_a") < F.col("of_b")) & alike).select("a", "b").distinct()
+    near = links(more).join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left").join(
+        groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
+    return merged(groups, near.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``ROW, drop``: per row of ``docs`` the numbers of its lines that repeat an earlier line of the corpus."""
-    lines = text_lines(docs)
-    # A column of its own, so that the shingles are computed once and not for every use.
-    hashed = lines.select(ROW, "doc_id", "line_no", "hash", shingles(F.col("line")).alias("shingles"))
-    sampled = hashed.select(ROW, "doc_id", "line_no", "hash", F.slice("shingles", 1, SAMPLE).alias("sample"))
-    signed = staged(sampled.select(ROW, "doc_id", "line_no", "hash", bands(F.col("sample")).alias("bands")), "signed")
-    groups = staged(line_groups(lines, signed).withColumnRenamed("node", "hash"), "groups")
-    placed = signed.select(ROW, "doc_id", "line_no", "hash").join(small(groups), "hash", "left").select(
+    signed = staged(signed_lines(docs), "signed")
+    groups = staged(line_groups(docs, signed).withColumnRenamed("node", "hash"), "groups")
+    placed = signed.select(ROW, "doc_id", "line_no", "hash").join(groups, "hash", "left").select(
         ROW, "doc_id", "line_no", F.coalesce("component", "hash").alias("group"))
-    shared = staged(placed.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group"), "shared")
-    repeats = staged(placed.join(small(shared), "group"), "repeats")
     # The first line in the order of ids, null ids last, then of rows with equal ids.
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW, "line_no")
-    first = staged(repeats.groupBy("group").agg(F.min(order).alias("first")).select(
+    first = staged(placed.groupBy("group").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("lines")).where("lines > 1").select(
         "group", F.col(f"first.{ROW}").alias("first_row"), F.col("first.line_no").alias("first_line")), "first")
-    dropped = repeats.join(small(first), "group").where(f"{ROW} <> first_row or line_no <> first_line")
+    dropped = placed.join(first, "group").where(f"{ROW} <> first_row or line_no <> first_line")
     return staged(dropped.groupBy(ROW).agg(F.collect_set("line_no").alias("drop")), "dropped")
 
 
@@ -156,7 +167,7 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rows = numbered(docs)
     texts = rows.select(ROW, F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    drops = small(repeated_lines(texts)).select(ROW, F.col("drop").alias("_drop"))
+    drops = repeated_lines(texts).select(ROW, F.col("drop").alias("_drop"))
     joined = rows.join(drops, ROW, "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda line, number: ~F.array_contains("_drop", number))

@@ -32,19 +32,37 @@ def test_repeated_lines_stay_once(docs):
     assert found[3]["text"] is None and found[4]["text"] == "" and found[1]["hash"] == "x"
 
 
-def test_similar_sets_equal_their_plain_jaccard_similarity(spark):
+def test_similar_lines_equal_their_plain_jaccard_similarity(spark):
     rng = random.Random(11)
     rows = []
-    for _ in range(300):
-        one = rng.sample(range(-10**9, 10**9), rng.randint(1, 90))
-        kept = [x for x in one if rng.random() > 0.12]
-        rows.append((sorted(one), sorted(kept + rng.sample(range(10**9, 10**10), rng.randint(0, 12)))))
-    frame = spark.createDataFrame(rows, "one array<long>, two array<long>").select("*", *[
-        F.struct(F.col(c).alias("shingles"), lines.parities(F.col(c)).alias("parities")).alias(f"{c}_set")
-        for c in ("one", "two")])
-    found = [r[0] for r in frame.select(lines.similar("one_set", "two_set")).collect()]
-    wanted = [5 * len(set(a) & set(b)) >= 4 * len(set(a) | set(b)) for a, b in rows]
-    assert found == wanted and 30 < sum(wanted) < 270
+    for i in range(300):
+        one = "".join(rng.choice("abcdé 東") for _ in range(rng.randint(1, 120)))
+        rows.append((i, i, one, "".join(c if rng.random() > 0.02 else rng.choice("xyz") for c in one) + "end"[:rng.randint(0, 3)]))
+
+    def plain(line: str) -> set[str]:
+        return {line.strip(" ").ljust(5, "\0")[i:i + 5] for i in range(max(1, len(line.strip(" ")) - 4))}
+
+    found = {r["a"] for r in lines.similar_pairs(spark.createDataFrame(rows, "a long, b long, one string, two string")).collect()}
+    wanted = {i for i, _, a, b in rows if 5 * len(plain(a) & plain(b)) >= 4 * len(plain(a) | plain(b))}
+    assert found == wanted and 30 < len(wanted) < 270
+
+
+def test_nearly_all_similar_lines_share_a_group(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumnRenamed("doc_id", "id").selectExpr(
+        "id _row", "id doc_id", "text")
+    kept = sorted({line.strip(" ").lower() for r in docs.collect() for line in (r["text"] or "").split("\n")})
+    kept = [line for line in kept if lines.LEAST_CHARS <= len(line) < 2000]
+    sets = [{line[i:i + 5] for i in range(len(line) - 4)} for line in kept]
+    pairs = [(a, b) for a in range(len(kept)) for b in range(a) if min(len(sets[a]), len(sets[b])) >= 0.8 * max(
+        len(sets[a]), len(sets[b])) and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    groups = dict(map(tuple, lines.line_groups(docs, lines.signed_lines(docs)).collect()))
+
+    def group(line: str) -> int:
+        number = lines.line_hash(line)
+        number -= (number >> 63) << 64
+        return groups.get(number, number)
+
+    assert pairs and sum(group(kept[a]) == group(kept[b]) for a, b in pairs) >= 0.9 * len(pairs)
 
 
 def test_edited_copies_of_a_line_leave_one(spark):
