@@ -24,10 +24,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quakelens.llm.components import connected_components
 from quakelens.llm.shingles import band_keys, jaccard, portions, set_sizes, shingle_sets
-from quakelens.llm.work import ROW, mapped, numbered, slices, staged, table
+from quakelens.llm.work import ROW, mapped, numbered, slices, small, staged, table
 
 #: Shorter lines are blank lines, signs and stock phrases that a text may need where they stand.
 LEAST_CHARS = 18
@@ -75,8 +76,8 @@ def line_hash(line: str) -> int:
 
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``hash, line`` of the lines at the places ``wanted`` (``ROW, line_no, hash``), in lower case and trimmed."""
-    numbers = wanted.groupBy(ROW).agg(F.collect_list(F.struct("line_no", "hash")).alias("places"))
-    found = docs.select(ROW, "text").join(numbers, ROW).select(F.split("text", "\n").alias("lines"), "places")
+    numbers = staged(wanted.groupBy(ROW).agg(F.collect_list(F.struct("line_no", "hash")).alias("places")), "numbers")
+    found = docs.select(ROW, "text").join(small(numbers), ROW).select(F.split("text", "\n").alias("lines"), "places")
     return found.select(F.inline(F.transform("places", lambda place: F.struct(
         place["hash"].alias("hash"), F.get("lines", place["line_no"]).alias("line")))))
 
@@ -108,19 +109,19 @@ def line_groups(docs: DataFrame, signed: DataFrame) -> DataFrame:
 
     ``signed`` are the :func:`signed_lines` of ``docs``.
     """
-    # Copies of a line have the same bands: one place speaks for all.
-    different = staged(signed.groupBy("hash").agg(F.min(F.struct(ROW, "line_no")).alias("place"), F.first("n").alias("n"),
-                                                  F.first("bands").alias("bands")), "different")
-    keyed = different.select("hash", "n", F.explode("bands").alias("band"))
-    # The centre of a band is that of a random line; bands of one line need no comparison.
-    centre = keyed.groupBy("band").agg(F.min_by(F.struct("hash", "n"), F.xxhash64("hash")).alias("centre"),
-                                       F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
-    members = staged(keyed.join(centre.select("band", "centre"), "band").where("hash <> centre.hash"), "members")
+    # Copies of a line have the same bands and count once, so no band is as large as a group of copies.
+    different = signed.groupBy("hash").agg(F.first("n").alias("n"), F.first("bands").alias("bands"))
+    band = Window.partitionBy("band")
+    # The line with the smallest hash, a random one, is the centre; bands of one line need no comparison.
+    members = staged(different.select("hash", "n", F.explode("bands").alias("band")).select(
+        "band", "hash", "n", F.min(F.struct("hash", "n")).over(band).alias("centre"), F.max("hash").over(band).alias("high"),
+    ).where("centre.hash < high and hash <> centre.hash").drop("high"), "members")
     # Sets of very different sizes can't be similar.
     alike = F.least("n", "m") >= SIMILARITY * F.greatest("n", "m") - 1e-9
-    compared = members.select("hash").union(members.select("centre.hash")).distinct()
-    places = different.join(compared, "hash", "left_semi").select("hash", "place.*")
-    texts = staged(line_texts(docs, places), "texts")
+    compared = staged(members.select("hash").union(members.select("centre.hash")).distinct(), "compared")
+    places = signed.select("hash", ROW, "line_no").join(small(compared), "hash", "left_semi").groupBy("hash").agg(
+        F.min(F.struct(ROW, "line_no")).alias("place"))
+    texts = staged(line_texts(docs, places.select("hash", "place.*")), "texts")
 
     def links(pairs: DataFrame) -> DataFrame:
         one, two = texts.select(F.col("hash").alias("a"), F.col("line").alias("one")), texts.select(
@@ -179,6 +180,9 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without lines that repeat an earlier line of the corpus."""
-    docs = table(spark, source_dir, "documents")
+    """Every document without lines that repeat an earlier line of the corpus.
+
+    Each document has an id of its own, which serves as the key of its row.
+    """
+    docs = table(spark, source_dir, "documents").withColumn(ROW, F.col("doc_id"))
     return dedupe_lines(docs).select("doc_id", "text", "n_lines", "n_dropped")
