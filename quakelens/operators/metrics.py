@@ -144,7 +144,7 @@ def display_metrics(df: DataFrame, explorer: Explorer | None = None) -> DataFram
                        else F.col(c) for c in df.columns])
 
 
-def _with_dimensions(df: DataFrame, explorer: Explorer) -> DataFrame:
+def with_dimensions(df: DataFrame, explorer: Explorer) -> DataFrame:
     """``df`` with every declared dimension as a column, in order of declaration.
 
     Later dimensions can thus be expressions over earlier ones, and filters can
@@ -169,7 +169,7 @@ def explore(df: DataFrame, dimensions: list[str], metrics: list[str],
     lists (column, descending) pairs. Without a ``limit`` all rows are returned.
     """
     ex = explorer or Explorer()
-    rows = _with_dimensions(df, ex)
+    rows = with_dimensions(df, ex)
     for f in filters or []:
         rows = rows.filter(F.expr(f))
     if metrics:

@@ -23,6 +23,7 @@ from quakelens.functions.tiers import depth_tier, mag_tier, seismic_energy
 from quakelens.functions.times import TIME_GRAINS, time_grain
 from quakelens.operators import deliveries as dl
 from quakelens.operators import enrich, exposure, gaps, history, lookup, metrics, nearest, polls, quality, sequences, upsert
+from quakelens.operators.dashboard import Tile, dashboard
 from quakelens.operators.schema import schema_sync as align
 from quakelens.plans import catalogue
 from quakelens.plans.gazetteer import build_gazetteer, build_release, publish_if_valid
@@ -578,6 +579,21 @@ def custom_metric(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.display_metrics(out, ex)
 
 
+#: The saved explorations of the catalogue's dashboard.
+DASHBOARD = [
+    Tile("overview", (), ("event_count", "mag_max", "depth_avg")),
+    Tile("strongest by country", ("country_name",), ("mag_max", "event_count"), ("mag_tier is not null", "mag >= 4"), 20),
+    Tile("events by month", ("otime_month",), ("event_count", "mag_avg")),
+    Tile("shallow events by tier", ("mag_tier",), ("event_count", "distance_min"), ("depth <= 70",)),
+    Tile("busiest agencies", ("agency", "mag_type"), ("event_count", "mag_avg"), ("otime_year_num >= 2026",), 10),
+]
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All saved explorations of the dashboard, computed in one pass and published together."""
+    return _store(spark, source_dir).publish(dashboard(mart_rows(spark, source_dir), DASHBOARD), "dashboard")
+
+
 # --------------------------------------------------------------------------
 # Recent-event lookups
 # --------------------------------------------------------------------------
