@@ -21,6 +21,8 @@ from __future__ import annotations
 import datetime as _dt
 import gzip
 import os
+import time
+import urllib.error
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from quakelens.operators.deliveries import typed_events, with_parsed_times
 from quakelens.operators.upsert import ntz_literal, upsert
 from quakelens.session import use_utc
+from quakelens.sources.store import TableStore
 from quakelens.sources.tables import read_table
 
 RAW_SCHEMA = ("slice_id int, lo timestamp, hi timestamp, predicate string, "
@@ -98,22 +101,29 @@ class FeedSliceReader(DataSourceReader):
     def read(self, partition: _Slice):
         predicate = (f"(updated>={cursor_text_py(partition.lo)}) and "
                      f"updated<={cursor_text_py(partition.hi)}")
-        transport = self.options.get("transport", "http")
-        if transport == "files":
-            status, enc, body, err = _fetch_file(self.options["path"], partition.slice_id)
-        else:
-            status, enc, body, err = _fetch_http(self.options["url"], predicate,
-                                                 float(self.options.get("timeout", "60")))
+        for attempt in range(int(self.options.get("attempts", "3"))):
+            if attempt:
+                time.sleep(float(self.options.get("wait_seconds", "1")) * 2 ** (attempt - 1))
+            status, enc, body, err = self.ask(partition, predicate)
+            if status is not None and status < 500 and status != 429:
+                break
         utc = _dt.timezone.utc
         yield (partition.slice_id, partition.lo.replace(tzinfo=utc),
                partition.hi.replace(tzinfo=utc), predicate, status, enc, body, err)
 
+    def ask(self, partition: _Slice, predicate: str):
+        if self.options.get("transport", "http") == "files":
+            return _fetch_file(self.options["path"], partition.slice_id)
+        return _fetch_http(self.options["url"], predicate, float(self.options.get("timeout", "60")))
+
 
 class FeedSliceSource(DataSource):
     """``spark.read.format("quakefeed")``: one row per revision-time slice.
 
     Options: ``start`` and ``end`` (ISO UTC times), ``step_minutes``,
-    ``transport`` (``http`` with ``url``, or ``files`` with ``path``).
+    ``transport`` (``http`` with ``url``, or ``files`` with ``path``). A slice
+    without an answer, or with a server's error, is asked for ``attempts`` times
+    (3), first after ``wait_seconds`` (1) and then after twice as long each time.
     """
 
     @classmethod
@@ -144,6 +154,23 @@ def slice_responses(raw: DataFrame) -> DataFrame:
         F.col("hi").alias("received_at"), "http_status", "content_encoding", "body")
 
 
+class SlicesFailed(RuntimeError):
+    """Some slices of a backfill got no answer."""
+
+
+def fetched_responses(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Ask for every slice of ``raw``, write the answers, and return them as responses.
+
+    If slices are left without an answer, the job fails and names the first of them.
+    """
+    answers = store.publish(raw, "backfill_answers")
+    failed = answers.where("http_status is null or http_status <> 200").orderBy("slice_id").limit(20).collect()
+    if failed:
+        raise SlicesFailed("No answer for " + "; ".join(
+            f"slice {r['slice_id']} {r['predicate']}: {r['transport_error'] or r['http_status']}" for r in failed))
+    return slice_responses(answers)
+
+
 def archive_slices(spark: SparkSession, deliveries: DataFrame, step_minutes: int) -> DataFrame:
     """The archived deliveries answering each slice, plus the slice they answer.
 

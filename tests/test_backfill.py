@@ -8,7 +8,10 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from quakelens.sources import backfill, feed
+from quakelens.sources.store import TableStore
 
 
 def test_slice_windows_cover_the_span():
@@ -47,3 +50,24 @@ def test_file_transport_reads_one_answer_per_slice(spark):
     events = sorted((r["response_id"], r["pos"], r["eventID"])
                     for r in feed.explode_events(decoded).collect())
     assert events == [(0, 0, "ev1"), (0, 1, "ev2"), (1, 0, "ev1")]
+
+
+def test_a_slice_is_asked_for_again_after_a_failure(monkeypatch):
+    answers = iter([(None, None, None, "reset"), (503, None, "busy", None), (200, "identity", "{}", None)])
+    monkeypatch.setattr(backfill, "_fetch_http", lambda *args: next(answers))
+    reader = backfill.FeedSliceReader({"start": "2026-01-01T00:00:00", "end": "2026-01-01T01:00:00", "url": "none",
+                                       "wait_seconds": "0"})
+    (row,) = reader.read(reader.partitions()[0])
+    assert row[4:] == (200, "identity", "{}", None)
+
+
+def test_a_slice_without_an_answer_fails_the_job_by_name(spark, tmp_path):
+    backfill.register(spark)
+    (tmp_path / "slice-0.json").write_text("{}")
+    raw = (spark.read.format("quakefeed").option("start", "2026-01-01T00:00:00").option("end", "2026-01-01T02:00:00")
+           .option("transport", "files").option("path", str(tmp_path)).option("wait_seconds", "0").load())
+    store = TableStore(spark, f"{tmp_path}/tables")
+    with pytest.raises(backfill.SlicesFailed, match="slice 1 .*2026,1,1,01.*missing"):
+        backfill.fetched_responses(store, raw)
+    (tmp_path / "slice-1.json").write_text("{}")
+    assert backfill.fetched_responses(store, raw).count() == 2
