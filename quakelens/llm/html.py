@@ -9,7 +9,9 @@ density sum below it is main text.
 
 Before that, parts that are never main text go: scripts, styles, forms, menus,
 headers, footers, sidebars, notices, adverts and reader comments, told by their
-tag, role, class or id.
+tag, role, class or id. Names can mislead: ``no-sidebar`` and ``has-comments``
+describe the text around them, and a ``widget`` may hold the only article. Such
+parts stay, and density decides.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ from quakelens.llm.work import mapped, slices, table
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S)
-NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?=\s|/|$|=)|aria-hidden\s*=\s*[\"']?true)|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
+WORD = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
@@ -47,6 +50,10 @@ NOISE = frozenset(
     "sidebar aside complementary contentinfo footer masthead cookie cookies consent gdpr notice notices "
     "newsletter subscribe signup popup modal overlay share sharing social related recommended "
     "search login widget toolbar".split())
+#: Words before one of ``NOISE`` that make it a property of other text.
+ABOUT = frozenset("no not has have with without hide hides show shows is".split())
+#: Names of main text; an element that has one as a name of its own is judged by its density.
+CONTENT = frozenset("article content entry post story".split())
 #: The main text takes up the whole of an element like these around its densest part.
 WHOLE = frozenset(("article", "main"))
 
@@ -63,29 +70,40 @@ ENDED_BY = {
 class Node:
     """An element with its texts and child elements in page order, and its counts."""
 
-    __slots__ = ("tag", "dropped", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "dropped", "named", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, dropped: bool):
-        self.tag, self.dropped = tag, dropped
+    def __init__(self, tag: str, dropped: bool = False, named: bool = False):
+        self.tag, self.dropped, self.named = tag, dropped, named
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _is_noise(tag: str, attributes: str) -> bool:
-    if tag in DROPPED:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+def attributes_of(text: str) -> dict[str, str]:
+    """The attributes of a tag by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), value.strip("\"'"))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return ("hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+            or bool(INVISIBLE.search(attributes.get("style", ""))))
+
+
+def names_noise(attributes: dict[str, str]) -> bool:
+    """Whether a class, id or role names a part that is not main text, and none names main text."""
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).lower().split()
+    if not CONTENT.isdisjoint(names):
         return False
-    if HIDDEN.search(attributes):
-        return True
-    return any(word in NOISE for _, value in NAMES.findall(attributes)
-               for word in re.split(r"[^a-z]+", value.lower()))
+    return any(word in NOISE and before not in ABOUT
+               for words in map(WORD.findall, names) for before, word in zip(["", *words], words))
 
 
 def parse(page: str) -> Node:
     """The element tree of a page; unclosed and stray tags are mended as browsers do."""
-    root = Node("html", False)
+    root = Node("html")
     open_nodes, at = [root], 0
     while match := MARKUP.search(page, at):
         if match.start() > at:
@@ -109,11 +127,12 @@ def parse(page: str) -> Node:
                 depth -= 1
             if depth > 0 and tag in ENDED_BY.get(open_nodes[depth].tag, ()):
                 del open_nodes[depth:]
-        dropped = open_nodes[-1].dropped or _is_noise(tag, match[3])
-        if tag in INLINE and tag != "a" and not dropped:
+        attributes = attributes_of(match[3]) if match[3] and tag not in ("html", "body") else {}
+        dropped, named = tag in DROPPED or is_hidden(attributes), names_noise(attributes)
+        if tag in INLINE and tag != "a" and not dropped and not named:
             # Plain text formatting is no block of its own.
             continue
-        node = Node(tag, dropped)
+        node = Node(tag, dropped, named)
         open_nodes[-1].parts.append(" " if tag in VOID else node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
@@ -126,6 +145,31 @@ def parse(page: str) -> Node:
     return root
 
 
+def heed_names(root: Node) -> None:
+    """Drop the parts whose names say that they are not main text.
+
+    Articles and main elements stay whatever they are called. So do the parts
+    around the only article of a page, unless it is named like them, as reader
+    comments are.
+    """
+    named, articles, waiting = [], [], [(root, ())]
+    while waiting:
+        node, around = waiting.pop()
+        if node.tag in WHOLE:
+            if not node.named and node.tag == "article":
+                articles.append(around)
+        elif node.named:
+            named.append(node)
+            around = (node, around)
+        waiting.extend((p, around) for p in node.parts if not isinstance(p, str) and not p.dropped)
+    for node in named:
+        node.dropped = True
+    around = articles[0] if len(articles) == 1 else ()
+    while around:
+        around[0].dropped = False
+        around = around[1]
+
+
 def _in_order(root: Node) -> list[Node]:
     """The nodes that are kept, each after its parent."""
     found, waiting = [], [root]
@@ -208,6 +252,7 @@ def main_text(page: str | None) -> str:
     if not page or page.isspace():
         return ""
     root = parse(page)
+    heed_names(root)
     return " ".join(text for node in main_nodes(root) if (text := text_of(node)))
 
 

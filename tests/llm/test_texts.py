@@ -118,6 +118,17 @@ def test_viterbi_finds_the_best_of_all_labellings():
      "</article><aside>More</aside><footer>End</footer></body>", "Title One bolder word. Two. Three."),
     ("<div id=menu><a>A</a></div><div><p>Long enough a text to count.</p><div class='comments'><p>First!</p></div>"
      "</div><form>Name</form><script>if (a<b) x='</p>';</script>", "Long enough a text to count."),
+    ("<div class='content no-sidebar'><p>An article of its own.</p></div>", "An article of its own."),
+    ("<div class='page no-sidebar'><p>An article of its own.</p></div><div class='left-sidebar'>More</div>",
+     "An article of its own."),
+    ("<article class='post has-comments'><p>An article of its own.</p></article><div id=comments>"
+     "<article class=comment>So true!</article></div>", "An article of its own."),
+    ("<div data-title='The hidden cost of rain'><p>An article of its own.</p></div><p hidden>Not seen</p>"
+     "<p style='display: none'>Nor this</p>", "An article of its own."),
+    ("<div class=search-widget><article><p>An article of its own.</p></article></div><div class=ad>Buy!</div>",
+     "An article of its own."),
+    ("<div class=related><article>One card</article><article>Two cards</article></div><div><p>The text itself.</p></div>",
+     "The text itself."),
 ])
 def test_main_text(page, text):
     assert html.main_text(page) == text
