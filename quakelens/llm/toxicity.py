@@ -1,9 +1,9 @@
 """Toxicity of texts: a linear classifier on character n-grams, scaled by naive Bayes.
 
-Features are the distinct character 3-, 4- and 5-grams of the lower-cased text,
+Features are the distinct character 3- to 6-grams of the lower-cased text,
 hashed into buckets. Each counts with the log ratio of its smoothed document
-frequencies in toxic and in other labelled texts; logistic regression learns a
-weight for each on top of that. Only the buckets that tell the classes apart
+frequencies in toxic and in other labelled texts, and texts are scaled to about
+one length; logistic regression learns a weight for each bucket on top of that. Only the buckets that tell the classes apart
 best enter the model, which keeps it small and scoring fast.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quakelens.llm.samples import fold, spread
 from quakelens.llm.work import mapped, ship_package, slices, staged, table
 
-GRAM_LENGTHS = (3, 4, 5)
+GRAM_LENGTHS = (3, 4, 5, 6)
 BUCKETS = 1 << 20
 #: Expected number of labelled texts to learn from, per class.
 SAMPLE_PER_CLASS = 6_000
@@ -28,8 +28,10 @@ KEPT_BUCKETS = 2_048
 LEAST_TEXTS = 3
 #: Tasks that count the sample; each returns one count per class and bucket.
 COUNTING_TASKS = 6
-STEPS = 1_000
-PENALTY = 1e-5
+#: Newton steps of the fit, and steps that solve for the direction of each.
+STEPS = 25
+INNER_STEPS = 60
+PENALTY = 0.01
 REJECT_FROM = 0.7
 #: Characters of a long text that are hashed at a time.
 SPAN = 1 << 16
@@ -69,31 +71,51 @@ class ToxicityModel:
         return np.unique(np.concatenate(found)) - 1 if found else np.empty(0, np.int64)
 
     def fit(self, texts: list[np.ndarray], toxic: np.ndarray) -> None:
-        """Logistic regression by accelerated gradient steps over all given texts."""
+        """Logistic regression over all given texts, by Newton steps with conjugate gradients."""
         if not len(texts) or not len(self.weights):
             share = (toxic.sum() + 0.5) / (len(toxic) + 1)
             self.bias = float(np.log(share / (1 - share)))
             return
         column = np.concatenate(texts)
-        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
         value = self.ratio[column]
-        # Scaled inputs keep one step size valid for texts of any length.
-        norm = np.sqrt(np.bincount(row, value ** 2, len(texts)).max() + 1)
-        value = value / norm
-        w, b, ahead_w, ahead_b = np.zeros(len(self.weights)), 0.0, np.zeros(len(self.weights)), 0.0
-        for step in range(STEPS):
-            margin = np.bincount(row, value * ahead_w[column], len(texts)) + ahead_b
-            error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
-            slope = np.bincount(column, value * error[row], len(w)) / len(texts) + PENALTY / norm ** 2 * ahead_w
-            new_w, new_b = ahead_w - 2 * slope, ahead_b - 2 * error.mean()
-            push = step / (step + 3)
-            ahead_w, ahead_b = new_w + push * (new_w - w), new_b + push * (new_b - b)
-            w, b = new_w, new_b
-        self.weights, self.bias = w * self.ratio / norm, float(b)
+        value = value / np.sqrt(np.bincount(row, value ** 2, len(texts)) + 1)[row]
+        # The bias comes last and has no penalty.
+        penalty = np.append(np.full(len(self.weights), PENALTY), 0.0)
+
+        def margins(w: np.ndarray) -> np.ndarray:
+            return np.bincount(row, value * w[column], len(texts)) + w[-1]
+
+        def gathered(errors: np.ndarray) -> np.ndarray:
+            return np.append(np.bincount(column, value * errors[row], len(self.weights)), errors.sum())
+
+        def loss(w: np.ndarray) -> float:
+            return np.logaddexp(0, margins(w) * (1 - 2 * toxic)).sum() + (penalty * w * w).sum() / 2
+
+        w = np.zeros(len(penalty))
+        for _ in range(STEPS):
+            chance = 1 / (1 + np.exp(-np.clip(margins(w), -30, 30)))
+            slope, curve = gathered(chance - toxic) + penalty * w, chance * (1 - chance)
+            if np.abs(slope).max() < 1e-3:
+                break
+            step, left, way = np.zeros(len(w)), -slope, -slope
+            for _ in range(INNER_STEPS):
+                bent = gathered(curve * margins(way)) + penalty * way
+                far = (left @ left) / (way @ bent)
+                step, rest = step + far * way, left - far * bent
+                way, left = rest + (rest @ rest) / (left @ left) * way, rest
+                if left @ left < 1e-4 * (slope @ slope):
+                    break
+            before, share = loss(w), 1.0
+            while share > 1e-4 and loss(w + share * step) > before:
+                share /= 2
+            w = w + share * step
+        self.weights, self.bias = w[:-1], float(w[-1])
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
-        margin = self.weights[self.features(text)].sum() + self.bias
+        ratios = self.ratio[found := self.features(text)]
+        margin = self.weights[found] @ ratios / np.sqrt(ratios @ ratios + 1) + self.bias
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
