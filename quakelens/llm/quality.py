@@ -6,8 +6,9 @@ neighbouring lines; Viterbi decoding finds the best one. A text is kept if
 content lines hold at least half of its word characters, and if it passes the
 base rules on length and repetition.
 
-The field is trained on texts marked good or bad as a whole: their lines count
-as content or boilerplate.
+Only whole texts are marked good or bad. So that the field learns where content
+ends, it is trained on spans of good and of bad texts joined to one sequence,
+whose lines count as content and as boilerplate.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ LEAST_CONTENT_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
 #: Expected number of labelled texts to learn from, per class.
 SAMPLE_PER_CLASS = 2_000
-#: Lines of a sampled text that one training sequence holds; longer texts give several sequences.
-SEQUENCE_LINES = 32
+#: Lines of a sampled text that one span holds; longer texts give several spans.
+SPAN_LINES = 32
 STEPS = 150
 PENALTY = 1e-3
 #: Upper bounds of the classes that a line's measures fall into.
@@ -135,15 +136,12 @@ class LineField:
     def fit(self, sequences: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> None:
         """Maximum likelihood by gradient steps over all sequences at once.
 
-        ``sequences`` is padded to one length; every line of a sequence has its label.
+        ``sequences`` and the ``labels`` of their lines are padded to one length.
         """
         count, longest, _ = sequences.shape
         inside = np.arange(longest) < lengths[:, None]
-        truth = np.zeros((count, longest, 2))
-        truth[np.arange(count), :, labels] = 1
-        truth *= inside[:, :, None]
-        true_change = np.zeros((2, 2))
-        np.add.at(true_change, (labels, labels), lengths - 1)
+        truth = np.eye(2)[labels] * inside[:, :, None]
+        true_change = np.einsum("nta,ntb->ab", truth[:, :-1], truth[:, 1:])
         total, speed = inside.sum(), [np.zeros_like(self.weights), np.zeros_like(self.change)]
         for _ in range(STEPS):
             own = sequences @ self.weights
@@ -166,6 +164,24 @@ class LineField:
             self.change += speed[1]
 
 
+def join_spans(spans: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Training sequences of ``spans`` (label, features of lines), with lengths and labels of lines.
+
+    Each good span is joined to a bad one, every other time behind it. Spans
+    without a partner stay alone.
+    """
+    bad, good = ([span for span in spans if span[0] == label] for label in range(2))
+    pairs = [[a, b] if place % 2 else [b, a] for place, (a, b) in enumerate(zip(bad, good))]
+    joined = pairs + [[span] for span in bad[len(pairs):] + good[len(pairs):]]
+    lengths = np.array([sum(len(lines) for _, lines in parts) for parts in joined])
+    sequences = np.zeros((len(joined), lengths.max(), FEATURES))
+    labels = np.zeros(sequences.shape[:2], int)
+    for place, parts in enumerate(joined):
+        sequences[place, :lengths[place]] = np.concatenate([lines for _, lines in parts])
+        labels[place, :lengths[place]] = np.repeat([label for label, _ in parts], [len(lines) for _, lines in parts])
+    return sequences, lengths, labels
+
+
 def learn_lines(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 quality_col: str = "quality") -> LineField:
     """Learn from a bounded sample of ``labels`` (1 good, 0 bad) and the texts with the same id.
@@ -184,9 +200,9 @@ def learn_lines(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
             quality, found = [], []
             for text, label in zip(batch["text"].to_pylist(), batch["quality"].to_pylist()):
                 lines = read_text(text)[2].astype(np.int8)
-                for start in range(0, len(lines), SEQUENCE_LINES):
+                for start in range(0, len(lines), SPAN_LINES):
                     quality.append(label)
-                    found.append(lines[start:start + SEQUENCE_LINES].tobytes())
+                    found.append(lines[start:start + SPAN_LINES].tobytes())
             yield pa.record_batch([pa.array(quality, pa.int32()), pa.array(found, pa.binary())],
                                   ["quality", "lines"])
 
@@ -196,11 +212,8 @@ def learn_lines(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     field = LineField()
     if not drawn:
         return field
-    lengths = np.array([len(row["lines"]) // FEATURES for row in drawn])
-    sequences = np.zeros((len(drawn), SEQUENCE_LINES, FEATURES))
-    for place, row in enumerate(drawn):
-        sequences[place, :lengths[place]] = np.frombuffer(row["lines"], np.int8).reshape(-1, FEATURES)
-    field.fit(sequences, lengths, np.array([row["quality"] for row in drawn]))
+    field.fit(*join_spans([(row["quality"], np.frombuffer(row["lines"], np.int8).reshape(-1, FEATURES))
+                           for row in drawn]))
     return field
 
 

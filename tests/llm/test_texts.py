@@ -112,6 +112,21 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert np.isclose(total(field.decode(lines).tolist()), max(map(total, every)))
 
 
+def test_lines_of_a_mixed_text_are_told_apart():
+    # Made-up prose and menu lines; each training text is all of one kind.
+    rng = random.Random(4)
+
+    def lines(kind: int, count: int) -> str:
+        prose = ["The harbour was calm that evening, and the boats lay still in rows.", "Nobody spoke for a while."]
+        menus = ["HOME | SHOP | #1 DEALS", "$$$ >>> CLICK <<< $$$"]
+        return "\n".join(rng.choice(prose if kind else menus) + " and" * rng.randint(0, 3) + "." * kind for _ in range(count))
+
+    field = quality.LineField()
+    field.fit(*quality.join_spans([(k % 2, quality.read_text(lines(k % 2, rng.randint(1, 20)))[2]) for k in range(90)]))
+    mixed = quality.read_text("\n".join([lines(1, 8), lines(0, 5), lines(1, 6)]))[2]
+    assert field.decode(mixed).tolist() == [1] * 8 + [0] * 5 + [1] * 6
+
+
 @pytest.mark.parametrize("page, text", [
     ("", ""), (None, ""), (" \n ", ""), ("plain &amp; simple", "plain & simple"),
     ("<body><nav><a href=x>Home</a></nav><article><h1>Title</h1><p>One <b>bold</b>er\n word.<p>Two.<br>Three."
