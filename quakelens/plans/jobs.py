@@ -22,7 +22,8 @@ from pyspark.sql.window import Window
 from quakelens.functions.tiers import depth_tier, mag_tier, seismic_energy
 from quakelens.functions.times import TIME_GRAINS, time_grain
 from quakelens.operators import deliveries as dl
-from quakelens.operators import enrich, exposure, gaps, history, lookup, metrics, nearest, polls, quality, sequences, upsert
+from quakelens.operators import (
+    enrich, exposure, frequency, gaps, history, languages, lookup, metrics, nearest, polls, quality, sequences, upsert)
 from quakelens.operators.dashboard import Tile, dashboard
 from quakelens.operators.schema import schema_sync as align
 from quakelens.plans import catalogue
@@ -353,6 +354,18 @@ def aftershock_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir).publish(found, "sequences")
 
 
+def magnitude_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How complete the catalogue is per country, and how quickly quakes get rarer with magnitude."""
+    return frequency.magnitude_frequency(mart_rows(spark, source_dir))
+
+
+def localized_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest place of every current event, named in each language that the gazetteer knows."""
+    places, countries, names = _tables(spark, source_dir, "places", "countries", "alternate_names")
+    located = enrich.located_events(catalogue_rebuild(spark, source_dir), places, countries)
+    return languages.localized_places(located, names)
+
+
 # --------------------------------------------------------------------------
 # Derived attributes, ordering and time grains over the mart
 # --------------------------------------------------------------------------
