@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quakelens.sources.feed import EVENT_FIELDS, body_decoder, decode_responses, feed_events, response_rejects
+from quakelens.sources.feed import (
+    BYTES_AT_ONCE, BYTES_HANDED, EVENT_FIELDS, body_decoder, decode_responses, feed_events, portions, response_rejects)
 
 NUMERIC = {"mag", "lat", "lon", "depth"}
 
@@ -115,3 +117,23 @@ def test_a_very_long_body_is_decoded(spark):
         "body": F.concat(F.lit(text.split("@")[0]), F.repeat(F.lit("x"), 40_000_000), F.lit(text.split("@")[1]))})
     found = feed_events(rows).select("pos", F.length("region")).collect()
     assert [tuple(r) for r in found] == [(0, len(GOOD_EVENT["region"])), (1, 40_000_000)]
+
+
+def test_large_bodies_reach_python_in_small_batches(spark):
+    # Made-up bodies of 200 kB, 40 MB in all, in one partition.
+    body = json.dumps({"seiscomp": {"events": [GOOD_EVENT] * 700}})
+    responses = spark.range(0, 200, 1, 1).select(
+        F.col("id").alias("response_id"), F.col("id").alias("poll_id"), F.current_timestamp().alias("received_at"),
+        F.lit(200).alias("http_status"), F.lit(body).alias("body"))
+    assert feed_events(responses).count() == 200 * 700
+    handed = responses.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(r["size"] for r in handed.collect()) < BYTES_HANDED + 2 * len(body)
+
+
+def test_bodies_are_parsed_in_portions_of_bounded_size():
+    sizes = [0, 3, BYTES_AT_ONCE // 2, BYTES_AT_ONCE // 2, 5, None, BYTES_AT_ONCE * 2, 1, 1]
+    bodies = pa.array([None if size is None else "x" * size for size in sizes])
+    found = list(portions(bodies))
+    assert [i for start, length in found for i in range(start, start + length)] == list(range(len(sizes)))
+    assert all(length == 1 or sum(size or 0 for size in sizes[start + 1:start + length]) <= BYTES_AT_ONCE for start, length in found)
+    assert list(portions(bodies.slice(0, 0))) == []
