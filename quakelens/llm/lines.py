@@ -27,17 +27,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quakelens.llm.components import connected_components
-from quakelens.llm.shingles import band_keys, jaccard, portions, set_sizes, shingle_sets
+from quakelens.llm.shingles import band_keys, jaccard, parity_words, portions, set_sizes, shingle_sets
 from quakelens.llm.work import ROW, mapped, numbered, slices, small, staged, table
 
 #: Shorter lines are blank lines, signs and stock phrases that a text may need where they stand.
 LEAST_CHARS = 18
 SIMILARITY = 0.8
+#: Shingles that only one of two similar lines has, at most, as a part of the sizes of both sets.
+MOST_DIFFERENT = (1 - SIMILARITY + 1e-9) / (1 + SIMILARITY - 1e-9)
 #: Smallest shingle hashes of a line that its bands are made of.
 SAMPLE = 32
 #: Lines of similarity s share a band with a probability of about 1 - (1 - s ** BAND_HASHES) ** BANDS.
 BANDS = 10
 BAND_HASHES = 5
+#: 64-bit numbers of a line that tell most pairs of too many different shingles apart.
+PARITY_WORDS = 8
 #: Pairs whose lines are compared at a time.
 PAIRS_AT_ONCE = 4096
 
@@ -82,6 +86,19 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         place["hash"].alias("hash"), F.get("lines", place["line_no"]).alias("line")))))
 
 
+def parities(texts: DataFrame) -> DataFrame:
+    """``hash, p0, p1, ...``: the :func:`parity_words` of the lines ``texts`` (``hash, line``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [line.strip(" ").lower() for line in batch.column(1).to_pylist()]
+            for start, end in portions(lines):
+                found = parity_words(shingle_sets(lines[start:end]), end - start, PARITY_WORDS)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *map(pa.array, found.T.copy())], names)
+
+    names = ["hash", *[f"p{i}" for i in range(PARITY_WORDS)]]
+    return mapped(texts.select("hash", "line"), run, ", ".join(f"{name} long" for name in names))
+
+
 def similar_pairs(pairs: DataFrame) -> DataFrame:
     """``a, b`` of the ``pairs`` whose lines ``one`` and ``two`` are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +153,16 @@ def line_groups(docs: DataFrame, signed: DataFrame) -> DataFrame:
         "band", "hash", "n", F.coalesce("component", "hash").alias("group")), "grouped")
     split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
     apart = staged(grouped.join(split, "band", "left_semi"), "apart")
-    one = apart.select("band", F.col("hash").alias("a"), "n", F.col("group").alias("of_a"))
-    two = apart.select("band", F.col("hash").alias("b"), F.col("n").alias("m"), F.col("group").alias("of_b"))
-    more = one.join(two, "band").where((F.col("of_a") < F.col("of_b")) & alike).select("a", "b").distinct()
+    # Most of these pairs are not similar. The join itself leaves out those that differ in too many bits, and
+    # thus in too many shingles, so that neither they nor their texts are ever written.
+    told = apart.join(parities(texts.join(apart.select("hash").distinct(), "hash", "left_semi")), "hash")
+    words = [f"p{i}" for i in range(PARITY_WORDS)]
+    one = told.select("band", F.col("hash").alias("a"), "n", F.col("group").alias("of_a"), *words)
+    two = told.select("band", F.col("hash").alias("b"), F.col("n").alias("m"), F.col("group").alias("of_b"),
+                      *[F.col(word).alias(f"{word}_b") for word in words])
+    differing = sum((F.bit_count(F.col(word).bitwiseXOR(F.col(f"{word}_b"))) for word in words), F.lit(0))
+    close = differing <= (F.col("n") + F.col("m")) * MOST_DIFFERENT + 1e-6
+    more = one.join(two, "band").where((F.col("of_a") < F.col("of_b")) & alike & close).select("a", "b").distinct()
     near = links(more).join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left").join(
         groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
     return merged(groups, near.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).distinct())

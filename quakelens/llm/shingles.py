@@ -69,6 +69,19 @@ def band_keys(keys: np.ndarray, lines: int, sample: int, bands: int, hashes: int
     return found
 
 
+def parity_words(keys: np.ndarray, lines: int, words: int) -> np.ndarray:
+    """``words`` 64-bit numbers of each line; two lines differ in no more bits of them than in shingles.
+
+    Every shingle flips the one bit that its hash points at, so shingles that
+    two lines share leave no difference between them.
+    """
+    found = np.zeros(lines * words, np.uint64)
+    word = (keys >> np.uint64(6)) % np.uint64(words)
+    np.bitwise_xor.at(found, ((keys >> np.uint64(HASH_BITS)) * np.uint64(words) + word).astype(np.int64),
+                      np.uint64(1) << (keys & np.uint64(63)))
+    return found.view(np.int64).reshape(lines, words)
+
+
 def jaccard(ones: list[str], twos: list[str]) -> np.ndarray:
     """The similarity of the shingle sets of each pair of lines: shared shingles as a part of all."""
     one, two = shingle_sets(ones), shingle_sets(twos)

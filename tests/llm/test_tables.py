@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quakelens.llm import chat, contamination, html, lines, sharding, simhash
+from quakelens.llm import chat, contamination, html, lines, sharding, shingles, simhash
 from quakelens.llm.components import connected_components
 
 LONG = "a line of some length that many different texts share word for word, as notices do"
@@ -65,6 +66,34 @@ def test_nearly_all_similar_lines_share_a_group(spark, data_root):
     assert pairs and sum(group(kept[a]) == group(kept[b]) for a, b in pairs) >= 0.9 * len(pairs)
 
 
+def test_lines_just_below_the_similarity_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up lines that share two thirds of their text; the rest is their own.
+    rng = random.Random(5)
+    shared = "".join(rng.choice("abcdefghijklmnop ") for _ in range(160))
+    texts = [shared + "".join(rng.choice("qrstuvwxyz") for _ in range(30)) for _ in range(200)]
+    compared, similar_pairs = [], lines.similar_pairs
+
+    def counted(pairs):
+        compared.append(pairs.count())
+        return similar_pairs(pairs)
+
+    monkeypatch.setattr(lines, "similar_pairs", counted)
+    found = lines.dedupe_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in found) == sorted(texts) and sum(compared) <= lines.BANDS * len(texts)
+
+
+def test_parity_words_differ_in_no_more_bits_than_shingles():
+    rng = random.Random(3)
+    for size in (1, 40, 900):
+        one = ["".join(rng.choice("abcd") for _ in range(size)) for _ in range(50)]
+        two = ["".join(c if rng.random() > 0.03 else "x" for c in line) for line in one]
+        a, b = ([set(sets[sets >> np.uint64(shingles.HASH_BITS) == i] & np.uint64((1 << shingles.HASH_BITS) - 1)) for i in range(50)]
+                for sets in map(shingles.shingle_sets, (one, two)))
+        words = [shingles.parity_words(shingles.shingle_sets(part), 50, 8) for part in (one, two)]
+        bits = np.bitwise_count((words[0] ^ words[1]).view(np.uint64)).sum(axis=1)
+        assert all(found <= len(x ^ y) for found, x, y in zip(bits.tolist(), a, b)) and (size == 1 or bits.any())
+
+
 def test_edited_copies_of_a_line_leave_one(spark):
     # Made-up words; each copy changes another one of sixty.
     words = [f"word{i * 7919 % 9973}" for i in range(60)]
