@@ -17,7 +17,8 @@ the cell's bounding box (of its actual points) and one representative point.
 Each distinct event point then walks down the hierarchy (branch and bound,
 after Roussopoulos, Kelley and Vincent, SIGMOD 1995):
 
-1. pair the event with every occupied top cell (at most 64);
+1. take the distance to any place of the event's own larger cells as a first
+   bound, and pair the event with every occupied top cell (at most 64);
 2. at each level, expand surviving cells into their occupied children;
    the distance to any representative point is an upper bound ``U`` on the
    answer, and the least distance to a child's box is a lower bound, so
@@ -158,13 +159,28 @@ def _prune(pairs: DataFrame) -> DataFrame:
     """Tighten each event's bound with this level's representatives; drop far cells."""
     ex, ey = F.col("ex"), F.col("ey")
     scored = pairs.select("ex", "ey", "cx", "cy", "bound",
-                          _box_d2(ex, ey).alias("lo"), _rep_d2(ex, ey).alias("hi"))
+                          _box_d2(ex, ey).alias("lo"), _rep_d2(ex, ey).alias("hi")).filter("lo <= bound")
     per_event = Window.partitionBy("ex", "ey")
     bounded = scored.withColumn(
         "bound", F.least(F.col("bound"), F.min("hi").over(per_event)))
     return bounded.filter(F.col("lo") <= F.col("bound")).select("ex", "ey", "cx", "cy", "bound")
 
 
+def _first_bounds(event_points: DataFrame, cells: DataFrame, grid: _Grid) -> DataFrame:
+    """``ex, ey, bound``: the distance to a place of the event's own cell at the two levels below the top.
+
+    Most cells farther down are then dropped before rows are made of them.
+    """
+    found = event_points.select("ex", "ey", F.lit(float("inf")).alias("bound"))
+    for k in (grid.levels - 1, grid.levels - 2):
+        own = _summary(cells, k, grid).select("cx", "cy", "rep")
+        x, y = (grid.level(grid.cell0(F.col(c)), k) for c in ("ex", "ey"))
+        near = F.coalesce(_rep_d2(F.col("ex"), F.col("ey")), F.lit(float("inf")))
+        found = found.join(own, (x == F.col("cx")) & (y == F.col("cy")), "left").select(
+            "ex", "ey", F.least("bound", near).alias("bound"))
+    return found
+
+
 def nearest_points(event_points: DataFrame, points: DataFrame,
                    extra_levels: int | None = None) -> DataFrame:
     """Nearest place point of each distinct event point.
@@ -187,10 +203,8 @@ def nearest_points(event_points: DataFrame, points: DataFrame,
                                   F.lit(y).cast("long").alias("cy"))
                          for x in range(-TOP_CLAMP, TOP_CLAMP)
                          for y in range(-TOP_CLAMP, TOP_CLAMP)])
-    fanned = event_points.select("ex", "ey", F.inline(top_keys))
-    pairs = (fanned.join(F.broadcast(top), ["cx", "cy"])
-             .withColumn("bound", F.lit(float("inf"))))
-    pairs = _prune(pairs)
+    fanned = _first_bounds(event_points, cells, grid).select("ex", "ey", "bound", F.inline(top_keys))
+    pairs = _prune(fanned.join(F.broadcast(top), ["cx", "cy"]))
     for k in range(grid.levels - 1, -1, -1):
         children = _summary(cells, k, grid)
         pairs = _prune(

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quakelens.operators import nearest
 from quakelens.operators.enrich import enriched_events
 from quakelens.operators.nearest import grid_depth, nearest_points, place_cells, place_points
 
@@ -68,6 +69,16 @@ def test_nearest_points_equals_brute_force(spark):
     assert got["exact"] == 3 and got["tie"] == 100000
 
 
+def test_places_of_the_own_cell_bound_the_search_from_the_start(spark):
+    points = spark.createDataFrame([(10.2, 20.2), (12.0, 22.0), (100.0, 50.0)], "px double, py double")
+    grid = nearest._Grid()
+    events = spark.createDataFrame([(10.5, 20.5), (15.0, 23.0), (-60.0, -10.0)], "ex double, ey double")
+    found = nearest._first_bounds(events, nearest._with_cells(points, "px", "py", grid), grid).collect()
+    bounds = {r["ex"]: round(r["bound"], 6) for r in found}
+    # A place in the same cell of one degree, one in the same cell of eight degrees, and none in either.
+    assert bounds == {10.5: 0.18, 15.0: 30.88, -60.0: float("inf")}
+
+
 def test_deeper_grid_for_a_packed_cluster_equals_brute_force(spark):
     rng = random.Random(5)
     # 400 distinct places packed into about 1 km, plus a sparse background.
