@@ -47,6 +47,26 @@ def test_exposure_equals_all_distances_also_at_the_date_line_and_poles(spark):
     assert len(set(wanted.values())) > 20
 
 
+def test_exposure_writes_no_row_per_event_and_cube(spark, monkeypatch):
+    rng = random.Random(5)
+    # Settled all over two degrees, so that each event has a hundred small cubes within reach; one cube has many places.
+    places = [(i, "p", "P", rng.uniform(42, 44), rng.uniform(28, 30), 1) for i in range(2000)] + [
+        (5000 + i, "p", "P", 43 + i / 1e5, 29.0, 1) for i in range(600)]
+    events = spark.createDataFrame([(f"e{i}", 43 + i / 1e4, 29.0) for i in range(300)], "event_id string, lat double, lon double")
+    kind, written = type(events), []
+    checkpoint = kind.checkpoint
+
+    def counted(self, *args, **named):
+        done = checkpoint(self, *args, **named)
+        written.append(done.count())
+        return done
+
+    monkeypatch.setattr(kind, "checkpoint", counted)
+    found = population_exposure(events, spark.createDataFrame(places, PLACES)).collect()
+    assert len(found) == 300 and all(r["places_near"] == r["people_near"] > 1500 for r in found)
+    assert written and max(written) <= len(places)
+
+
 def settled_one_by_one(rows: list[tuple], apart: dict[tuple, float]) -> dict[str, tuple[str, str]]:
     """Mainshock and role of each event, decided from the highest rank down."""
     mains, result = [], {}
