@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from quakelens.llm.components import connected_components
 from quakelens.llm.shingles import band_keys, jaccard, parity_words, portions, set_sizes, shingle_sets
-from quakelens.llm.work import ROW, mapped, numbered, slices, small, staged, table
+from quakelens.llm.work import ROW, light, mapped, numbered, slices, small, staged, table
 
 #: Shorter lines are blank lines, signs and stock phrases that a text may need where they stand.
 LEAST_CHARS = 18
@@ -192,8 +192,7 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rows = numbered(docs)
     texts = rows.select(ROW, F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    drops = repeated_lines(texts).select(ROW, F.col("drop").alias("_drop"))
-    joined = rows.join(drops, ROW, "left")
+    joined = rows.join(light(repeated_lines(texts), "drop").withColumnRenamed("drop", "_drop"), ROW, "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda line, number: ~F.array_contains("_drop", number))
     return joined.select(

@@ -55,6 +55,16 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def light(df: DataFrame, numbers: str) -> DataFrame:
+    """A staged table with a key and an array of ``numbers``, marked to be broadcast if all that is no more than :func:`small` allows.
+
+    A table of long texts that it is joined to then stays where it is.
+    """
+    # A dozen numbers take the room of a row.
+    rows = df.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.size(numbers)), F.lit(0)) / 12).first()[0]
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that Python objects of few texts live at a time."""
     for batch in batches:

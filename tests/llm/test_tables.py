@@ -94,6 +94,20 @@ def test_parity_words_differ_in_no_more_bits_than_shingles():
         assert all(found <= len(x ^ y) for found, x, y in zip(bits.tolist(), a, b)) and (size == 1 or bits.any())
 
 
+def test_texts_are_not_shuffled_to_learn_their_few_repeated_lines(spark, capsys):
+    rows = [(i, f"{LONG}\nonly text {i} has this line of {i * i} words") for i in range(20)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+        found.explain()
+        assert "BroadcastHashJoin" in (plan := capsys.readouterr().out) and "SortMergeJoin" not in plan
+        assert sum(r["n_dropped"] for r in found.collect()) == 19
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_edited_copies_of_a_line_leave_one(spark):
     # Made-up words; each copy changes another one of sixty.
     words = [f"word{i * 7919 % 9973}" for i in range(60)]
